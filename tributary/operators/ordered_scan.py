@@ -1,0 +1,132 @@
+"""Suffix minimum over an ordered column, without one-task windows.
+
+A window ordered over a whole table, or over one very large key, runs in a
+single task.  This operator range-partitions the rows instead, so a large
+key is spread over several tasks, and scans each partition in descending
+order with a running minimum.  What a partition needs from the partitions
+after it comes from a summary holding one row per partition, which is
+bounded by the partition count and not by the data.
+
+For each row it yields the minimum of ``value`` over the rows that come
+strictly after it in ``order`` (within the same ``key`` when one is given),
+or null when there is none.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_PART = "__scan_part"
+_NONE = np.iinfo(np.int64).max
+
+
+def suffix_min(
+    df: DataFrame,
+    order: str,
+    value: str,
+    out: str,
+    key: str | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add long column ``out``: min of long ``value`` over later rows.
+
+    ``order`` must be unique within ``key`` (or globally without a key); a
+    null ``value`` is ignored.  The range-partitioned input is checkpointed
+    once, so the summary and the scan see the same partitions.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [key, order] if key else [order]
+    ranged = (
+        df.repartitionByRange(n, *sort_cols)
+        .withColumn(_PART, F.spark_partition_id())
+        .sortWithinPartitions(*[F.col(c).desc() for c in sort_cols])
+        .checkpoint(eager=True)
+    )
+
+    # carry[p] = minimum that partition p's last key (or, without a key,
+    # the whole order) receives from the partitions after p.
+    carry: dict[int, int | None] = {}
+    if key is None:
+        rows = sorted(
+            (r[0], r[1]) for r in ranged.groupBy(_PART).agg(F.min(value)).collect()
+        )
+        running = None
+        for part, m in reversed(rows):
+            carry[part] = running
+            if m is not None and (running is None or m < running):
+                running = m
+    else:
+        bounds = ranged.groupBy(_PART).agg(
+            F.min(key).alias("first_key"), F.max(key).alias("last_key")
+        )
+        per_key = ranged.groupBy(_PART, key).agg(F.min(value).alias("m"))
+        # A later partition can only hold a key at its own start.
+        heads = per_key.join(
+            bounds, (per_key[_PART] == bounds[_PART]) & (per_key[key] == bounds["first_key"])
+        ).select(per_key[_PART], per_key[key], "m")
+        head_rows = heads.collect()
+        bound_rows = bounds.collect()
+        by_key: dict[object, list[tuple[int, int | None]]] = {}
+        for r in head_rows:
+            by_key.setdefault(r[key], []).append((r[_PART], r["m"]))
+        for r in bound_rows:
+            best = None
+            for p, m in by_key.get(r["last_key"], []):
+                if p > r[_PART] and m is not None and (best is None or m < best):
+                    best = m
+            carry[r[_PART]] = best
+
+    out_schema = T.StructType(
+        list(ranged.schema.fields) + [T.StructField(out, T.LongType())]
+    )
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        running = _NONE
+        current_key = None
+        started = False
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if not started:
+                c = carry.get(int(pdf[_PART].iloc[0]))
+                running = _NONE if c is None else int(c)
+                if key is not None:
+                    current_key = pdf[key].iloc[0]
+                started = True
+            vals = pdf[value].fillna(_NONE).astype("int64").to_numpy()
+            result = np.empty(len(pdf), dtype=np.int64)
+            if key is None:
+                # Rows arrive in descending order: the answer for a row is
+                # the minimum of everything seen before it.
+                mins = np.minimum.accumulate(vals)
+                result[0] = running
+                result[1:] = np.minimum(mins[:-1], running)
+                running = min(running, int(mins[-1]))
+            else:
+                keys = pdf[key].to_numpy()
+                change = np.empty(len(pdf), dtype=bool)
+                change[0] = keys[0] != current_key
+                change[1:] = keys[1:] != keys[:-1]
+                # Segment 0 continues the key carried in from earlier rows.
+                seg = np.cumsum(change)
+                mins = pd.Series(vals).groupby(seg).cummin()
+                prev = mins.groupby(seg).shift(1, fill_value=_NONE).to_numpy()
+                result[:] = prev
+                first = seg == 0
+                result[first] = np.minimum(result[first], running)
+                last_min = int(mins.iloc[-1])
+                running = min(running, last_min) if seg[-1] == 0 else last_min
+                current_key = keys[-1]
+            col = pd.array(result, dtype="Int64")
+            col[result == _NONE] = pd.NA
+            pdf[out] = col
+            yield pdf
+
+    return ranged.mapInPandas(scan, out_schema).drop(_PART)
