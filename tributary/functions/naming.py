@@ -18,7 +18,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # The two-pass camel-to-snake patterns: first split before a capital that
 # starts a lowercase run, then split between a lowercase letter or digit and
@@ -81,3 +82,9 @@ def normalize_partition_names(partition_cols: str | Iterable[str] | None) -> lis
     else:
         parts = list(partition_cols)
     return [snake_case(p.strip()) for p in parts if p and p.strip()]
+
+
+def snake_case_column(name: Column) -> Column:
+    """The naming rule as a Spark expression, for names held in data."""
+    first = F.regexp_replace(name, _CAPITALISED_WORD.pattern, "$1_$2")
+    return F.lower(F.regexp_replace(first, _LOWER_THEN_UPPER.pattern, "$1_$2"))

@@ -68,8 +68,9 @@ def page_completeness(pages: DataFrame) -> DataFrame:
             F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
             F.coalesce("repeated_fetches", F.lit(0)).cast("bigint").alias("repeated_fetches"),
             F.coalesce("failed_fetches", F.lit(0)).cast("bigint").alias("failed_fetches"),
-            (F.coalesce("any_done", F.lit(False)) & (F.col("records") == F.col("total_size")))
-            .alias("complete"),
+            F.coalesce(
+                F.col("any_done") & (F.col("records") == F.col("total_size")), F.lit(False)
+            ).alias("complete"),
         )
     )
 

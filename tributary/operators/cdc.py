@@ -240,7 +240,7 @@ def landing_lag_quantiles(
     10000 the rank error is at most 1/10000.
     """
     delays = log.select(LANDED_FILE, SEQ, LANDED_AT, COMMIT_TS).distinct().select(
-        F.to_date(F.col(LANDED_AT)).alias("landing_date"),
+        utc_date(F.col(LANDED_AT)).alias("landing_date"),
         (
             (F.unix_micros(F.col(LANDED_AT)) - F.unix_micros(F.col(COMMIT_TS)))
             / F.lit(1_000_000.0)
@@ -423,15 +423,21 @@ def live_rows(state: DataFrame) -> DataFrame:
 
 
 def merge_into_snapshots(
-    batch: DataFrame, target_path: str, key: str = DEFAULT_KEY, version: int | None = -1
+    batch: DataFrame, target_path: str, key: str = DEFAULT_KEY, version: int | None = -1,
+    commit: bool = True,
 ) -> int:
     """Merge one batch of landed changes into the snapshot table at a path.
 
     Only changes newer than what the table holds for a key apply; deletes
     stay as tombstones so late older changes cannot revive a key; merging a
-    batch again changes nothing.  Returns the committed version.
+    batch again changes nothing.  The merge is one job: read the current
+    version and the batch, aggregate, write the next version.  With
+    ``commit`` false the version is written but not yet made visible (a
+    caller merging many batches commits once at the end; if it dies first,
+    rerunning from the last visible version gives the same table, because
+    the merge is idempotent).  Returns the written version.
     """
-    from tributary.sinks.snapshots import commit_snapshot, latest_version, read_snapshot
+    from tributary.sinks.snapshots import commit_version, latest_version, read_snapshot, write_version
 
     spark = batch.sparkSession
     if version == -1:
@@ -439,22 +445,52 @@ def merge_into_snapshots(
     updates = change_state(batch, key)
     base = None if version is None else read_snapshot(spark, target_path, version)
     merged = updates if base is None else merge_state(base, updates, updates.columns[0])
-    return commit_snapshot(merged, target_path, version)
+    written = write_version(merged, target_path, version)
+    if commit:
+        commit_version(spark, target_path, written)
+    return written
 
 
-def merge_by_landing_day(log: DataFrame, target_path: str, key: str = DEFAULT_KEY) -> DataFrame:
+def utc_date(c: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.to_date(F.convert_timezone(None, F.lit("UTC"), c.cast("timestamp_ntz")))
+
+
+def merge_by_landing_day(
+    log: DataFrame, target_path: str, key: str = DEFAULT_KEY, commit_every: int = 30
+) -> DataFrame:
     """Merge the change log into a target table one UTC landing day at a time.
 
     This is how a daily job keeps a current-state table: each day's files
-    are merged as one batch.  Returns the live rows of the final table.
+    are merged as one batch into the table's next version; every
+    ``commit_every`` batches, and at the end, the newest version is made
+    visible.  A run that dies
+    between commits restarts from the last visible version and re-merges
+    the later days, which the idempotent merge rule makes safe.  Every
+    batch's state is written once and read back, so plans never grow.  Each day's
+    batch is selected by a landing-time range that prunes Parquet row
+    groups.  Returns the live rows of the final table.
     """
-    from tributary.sinks.snapshots import latest_version, read_snapshot
+    from tributary.sinks.snapshots import commit_version, latest_version, read_snapshot, write_version
 
     spark = log.sparkSession
-    day = F.to_date(F.col(LANDED_AT))
     # One row per landing day: bounded by the calendar, not by the data.
-    days = [r[0] for r in log.select(day.alias("d")).distinct().orderBy("d").collect()]
+    days = [
+        r[0] for r in log.select(utc_date(F.col(LANDED_AT)).alias("d")).distinct().orderBy("d").collect()
+    ]
     version = latest_version(spark, target_path)
-    for d in days:
-        version = merge_into_snapshots(log.where(day == F.lit(d)), target_path, key, version)
-    return live_rows(read_snapshot(spark, target_path, version))
+    state = None if version is None else read_snapshot(spark, target_path, version)
+    for n, d in enumerate(days, start=1):
+        start = dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
+        end = start + dt.timedelta(days=1)
+        batch = log.where((F.col(LANDED_AT) >= F.lit(start)) & (F.col(LANDED_AT) < F.lit(end)))
+        updates = change_state(batch, key)
+        merged = updates if state is None else merge_state(state, updates, updates.columns[0])
+        # Each batch's state is written once; reading it back starts a fresh plan.
+        version = write_version(merged, target_path, version)
+        if n % commit_every == 0 or n == len(days):
+            commit_version(spark, target_path, version)
+        state = read_snapshot(spark, target_path, version)
+    if state is None:
+        return spark.createDataFrame([], change_state(log, key).schema).drop(STATE_OPER)
+    return live_rows(state)
