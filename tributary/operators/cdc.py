@@ -90,12 +90,11 @@ def dedup_redelivered(log: DataFrame) -> DataFrame:
 def distinct_changes(log: DataFrame, ops: tuple[str, ...] = CHANGE_OPS) -> DataFrame:
     """One row per change of the given operations, landing fields dropped.
 
-    Copies of a change agree on every column except the landing fields, so
-    dropping those and taking distinct rows keeps exactly one per change;
-    the aggregate has no buffers and combines map-side.
+    A change is its first-landed copy (see ``dedup_redelivered``), so even
+    copies that disagree give one deterministic row.
     """
     keep = [c for c in log.columns if c not in (LANDED_FILE, LANDED_AT)]
-    return log.where(_q(OPER).isin(*ops)).select(*[_q(c) for c in keep]).distinct()
+    return dedup_redelivered(log.where(_q(OPER).isin(*ops))).select(*[_q(c) for c in keep])
 
 
 def _latest_per_key(log: DataFrame, key: str) -> DataFrame:
@@ -106,7 +105,9 @@ def _latest_per_key(log: DataFrame, key: str) -> DataFrame:
     shuffle, so a hot key costs one row per task, not all its rows in one.
     """
     data = data_columns(log)
-    fields = [_q(SEQ).alias("seq"), _q(OPER).alias("op"), _q(COMMIT_TS).alias("ts")]
+    # Newest sequence first; among copies of it, the first-landed one.
+    fields = [_q(SEQ).alias("seq"), (-F.unix_micros(_q(LANDED_AT))).alias("landed"),
+              _q(OPER).alias("op"), _q(COMMIT_TS).alias("ts")]
     fields += [_q(c).alias(f"d{i}") for i, c in enumerate(data)]
     return log.where(_q(OPER).isin(*CHANGE_OPS)).groupBy(_q(key).alias("__key")).agg(
         F.max(F.struct(*fields)).alias("last")
@@ -154,11 +155,7 @@ def hot_keys(log: DataFrame, top: int = 10, key: str = DEFAULT_KEY) -> DataFrame
     distinct I/U/D changes, computed as a scalar subquery over the same
     deduplicated changes.
     """
-    changes = (
-        log.where(_q(OPER).isin(*CHANGE_OPS))
-        .select(_q(key).alias("k"), _q(SEQ).alias("s"))
-        .distinct()
-    )
+    changes = distinct_changes(log).select(_q(key).alias("k"), _q(SEQ).alias("s"))
     per_key = changes.groupBy("k").agg(F.count(F.lit(1)).alias("changes"))
     total = changes.select(F.count(F.lit(1))).scalar()
     ranked = per_key.orderBy(F.col("changes").desc(), F.col("k").asc()).limit(top)
@@ -178,11 +175,9 @@ def transaction_summary(log: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     First one row per change (map-side distinct on the change identity),
     then an aggregate per transaction; both shuffles combine map-side.
     """
-    changes = (
-        log.where(_q(OPER).isin(*CHANGE_OPS))
-        .select(_q(TXN).alias("t"), _q(SEQ).alias("s"), _q(OPER).alias("o"),
-                _q(key).alias("k"), _q(COMMIT_TS).alias("ts"))
-        .distinct()
+    changes = distinct_changes(log).select(
+        _q(TXN).alias("t"), _q(SEQ).alias("s"), _q(OPER).alias("o"),
+        _q(key).alias("k"), _q(COMMIT_TS).alias("ts"),
     )
     return changes.groupBy("t").agg(
         F.count(F.lit(1)).alias("changes"),
@@ -314,11 +309,12 @@ def late_arrivals(log: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     each key tells whether the overtaking change was of the same key.  Both
     scans run range-partitioned (see ``ordered_scan``), never in one task.
     """
-    changes = log.groupBy(SEQ).agg(
-        F.min(LANDED_AT).alias("first_landed_at"),
-        F.first(_q(key)).alias("order_id"),
-        F.first(_q(OPER)).alias("oper"),
-        F.first(_q(COMMIT_TS)).alias("commit_at"),
+    changes = dedup_redelivered(log).select(
+        _q(SEQ),
+        _q(LANDED_AT).alias("first_landed_at"),
+        _q(key).alias("order_id"),
+        _q(OPER).alias("oper"),
+        _q(COMMIT_TS).alias("commit_at"),
     ).withColumn("landed_us", F.unix_micros("first_landed_at"))
     scanned = suffix_min(changes, SEQ, "landed_us", "later_min")
     scanned = suffix_min(scanned, SEQ, "landed_us", "key_later_min", key="order_id")

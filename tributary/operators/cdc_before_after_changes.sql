@@ -1,6 +1,6 @@
 -- Column-level differences between each update and its before image (sequence one lower).
-WITH b AS (SELECT DISTINCT * EXCLUDE (landed_file, landed_at) FROM cdc_landing WHERE header__change_oper = 'B'),
-u AS (SELECT DISTINCT * EXCLUDE (landed_file, landed_at) FROM cdc_landing WHERE header__change_oper = 'U'),
+WITH b AS (SELECT DISTINCT * EXCLUDE (landed_file, landed_at) FROM (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY header__change_seq ORDER BY landed_at, landed_file) AS rn FROM cdc_landing) WHERE rn = 1) c WHERE header__change_oper = 'B'),
+u AS (SELECT DISTINCT * EXCLUDE (landed_file, landed_at) FROM (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY header__change_seq ORDER BY landed_at, landed_file) AS rn FROM cdc_landing) WHERE rn = 1) c WHERE header__change_oper = 'U'),
 j AS (
   SELECT u.header__change_seq AS change_seq, u.OrderID AS order_id,
     [

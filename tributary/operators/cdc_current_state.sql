@@ -1,6 +1,6 @@
 -- Current rows of the replicated table: latest I/U/D change per order, deletes removed.
 WITH ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY OrderID ORDER BY header__change_seq DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY OrderID ORDER BY header__change_seq DESC, landed_at, landed_file) AS rn
   FROM cdc_landing WHERE header__change_oper IN ('I', 'U', 'D')
 )
 SELECT OrderID AS order_id, CustomerID AS customer_id, OrderStatus AS order_status,

@@ -1,8 +1,8 @@
 -- Changes whose first landing came after that of some later-committed change.
 WITH ch AS (
-  SELECT header__change_seq AS s, any_value(OrderID) AS k, any_value(header__change_oper) AS o,
-         any_value(header__timestamp) AS ts, min(landed_at) AS fl
-  FROM cdc_landing GROUP BY 1
+  SELECT header__change_seq AS s, OrderID AS k, header__change_oper AS o,
+         header__timestamp AS ts, landed_at AS fl
+  FROM (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY header__change_seq ORDER BY landed_at, landed_file) AS rn FROM cdc_landing) WHERE rn = 1) c
 ), sc AS (
   SELECT *,
     min(fl) OVER (ORDER BY s ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS later_min,

@@ -2,7 +2,7 @@
 WITH ch AS (
   SELECT DISTINCT header__change_seq, header__change_oper, header__timestamp, OrderID, CustomerID,
          OrderStatus, OrderTotal, CurrencyCode, ShipCountry, Notes, ModifiedBy, LastModified
-  FROM cdc_landing WHERE header__change_oper IN ('I', 'U', 'D')
+  FROM (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY header__change_seq ORDER BY landed_at, landed_file) AS rn FROM cdc_landing) WHERE rn = 1) c WHERE header__change_oper IN ('I', 'U', 'D')
 ), nx AS (
   SELECT *, lead(header__timestamp) OVER (PARTITION BY OrderID ORDER BY header__change_seq) AS valid_to
   FROM ch

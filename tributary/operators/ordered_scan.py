@@ -100,7 +100,11 @@ def suffix_min(
                 if key is not None:
                     current_key = pdf[key].iloc[0]
                 started = True
-            vals = pdf[value].fillna(_NONE).astype("int64").to_numpy()
+            # A nullable long arrives as float64 (exact below 2**53, which
+            # covers epoch microseconds); nulls become the "none" marker.
+            missing = pdf[value].isna().to_numpy()
+            vals = pdf[value].fillna(0).astype("int64").to_numpy()
+            vals[missing] = _NONE
             result = np.empty(len(pdf), dtype=np.int64)
             if key is None:
                 # Rows arrive in descending order: the answer for a row is
