@@ -56,31 +56,37 @@ def column_profile(df: DataFrame) -> DataFrame:
 def column_profile_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Cheap per-column profile: exact rows and nulls, approximate distincts.
 
-    One pass with one HyperLogLog++ sketch per column (relative standard
-    deviation ``rsd``); sketches are fixed-size and merge map-side.
+    Columns are unpivoted to (column, value as text) and each column gets
+    one HyperLogLog++ sketch (relative standard deviation ``rsd``), grouped
+    by column so the sketches merge map-side and spread over tasks.  One
+    aggregate holding every column's sketch in a single buffer row is far
+    slower at this precision.
     """
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs.append(F.count(c).alias(f"n{i}"))
-        aggs.append(F.approx_count_distinct(_as_text(c, f.dataType), rsd).alias(f"d{i}"))
-    one = df.agg(*aggs)
-    rows = F.explode(
+    pairs = F.explode(
         F.array(
             *[
-                F.struct(
-                    F.lit(f.name).alias("column_name"),
-                    F.lit(f.dataType.simpleString()).alias("data_type"),
-                    F.col("rows").alias("rows"),
-                    (F.col("rows") - F.col(f"n{i}")).alias("nulls"),
-                    F.col(f"d{i}").cast("bigint").alias("approx_distinct"),
-                )
+                F.struct(F.lit(i).alias("i"), _as_text(F.col(f"`{f.name}`"), f.dataType).alias("v"))
                 for i, f in enumerate(fields)
             ]
         )
     )
-    return one.select(rows.alias("r")).select("r.*")
+    stats = df.select(pairs.alias("p")).groupBy(F.col("p.i").alias("i")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.col("p.v")).alias("filled"),
+        F.approx_count_distinct(F.col("p.v"), rsd).alias("approx_distinct"),
+    )
+    names = df.sparkSession.createDataFrame(
+        [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
+        "i int, column_name string, data_type string",
+    )
+    return names.join(stats, "i").select(
+        "column_name",
+        "data_type",
+        F.col("rows"),
+        (F.col("rows") - F.col("filled")).alias("nulls"),
+        F.col("approx_distinct").cast("bigint").alias("approx_distinct"),
+    )
 
 
 def duplicate_keys(df: DataFrame, check_name: str, key: Sequence[str]) -> DataFrame:
