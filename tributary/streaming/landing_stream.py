@@ -91,10 +91,12 @@ def start_changes_per_hour(
     own folder (``batch=<id>``), replacing it if the batch is replayed;
     ``read_changes_per_hour`` sums them.
     """
+    # Every landed row, before images included, advances event time; only
+    # I, U and D rows are counted.
     kept = (
-        stream.where(F.col(cdc.OPER).isin(*cdc.CHANGE_OPS))
+        stream.withWatermark(cdc.COMMIT_TS, delay)
+        .where(F.col(cdc.OPER).isin(*cdc.CHANGE_OPS))
         .select(cdc.SEQ, cdc.COMMIT_TS)
-        .withWatermark(cdc.COMMIT_TS, delay)
         .dropDuplicates([cdc.SEQ, cdc.COMMIT_TS])
     )
 
