@@ -8,9 +8,10 @@ its own fresh sub-folder, so concurrent runs never share files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class NoSharedFolder(RuntimeError):
@@ -18,17 +19,28 @@ class NoSharedFolder(RuntimeError):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the cluster's shared folder from the session settings."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder of the session.
+
+    A session whose executors are threads of this process may leave it unset
+    and then gets a temporary folder; on a cluster it must be set.
+    """
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise NoSharedFolder(
-            "set spark.checkpoint.dir to a folder shared by all executors"
-        )
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise NoSharedFolder("set spark.checkpoint.dir to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="tributary-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and read from the shared folder from then on."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused path below the shared folder for one run's data."""
     return f"{shared_root(spark)}/tributary/{label}-{uuid.uuid4().hex[:12]}"
