@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import exact_dedup, quality_rules, source_mix
+from tributary.llm import byte_bpe, exact_dedup, lm_scores, ngram_join, quality_rules, source_mix, token_counts
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +35,26 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality measures and whether the rules keep it."""
     judged = quality_rules.judged(_documents(spark, folder), good_document_ids(spark, folder))
     return judged.withColumnRenamed("id", "doc_id").drop("stratum")
+
+
+def byte_pair_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of what they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return byte_bpe.round_trip_digests(_documents(spark, folder), ranks).withColumnRenamed("id", "doc_id")
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's length in bytes and in tokens of the piece model."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.token_counts(_documents(spark, folder), model).withColumnRenamed("id", "doc_id")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near duplicates that it belongs to."""
+    return ngram_join.near_duplicate_groups(_documents(spark, folder)).withColumnRenamed("id", "doc_id")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under models of four fifths of them."""
+    held_out = "crc32(cast(id AS string)) % 5 = 1"
+    return lm_scores.scored_documents(_documents(spark, folder), held_out).withColumnRenamed("id", "doc_id")
