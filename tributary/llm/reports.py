@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import byte_bpe, exact_dedup, lm_scores, ngram_join, quality_rules, source_mix, token_counts
+from tributary.llm import (
+    byte_bpe, exact_dedup, lm_scores, ngram_join, quality_rules, sentence_spans, source_mix, suffix_dedup, token_counts,
+    toxicity,
+)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,3 +61,24 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability under models of four fifths of them."""
     held_out = "crc32(cast(id AS string)) % 5 = 1"
     return lm_scores.scored_documents(_documents(spark, folder), held_out).withColumnRenamed("id", "doc_id")
+
+
+def repeated_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte ranges of documents whose sentences repeat an earlier document's."""
+    return sentence_spans.repeated_spans(_documents(spark, folder)).withColumnsRenamed(
+        {"id": "doc_id", "first_id": "first_doc_id"}
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte ranges of documents that repeat a long passage of another document."""
+    return suffix_dedup.repeated_passages(_documents(spark, folder)).withColumnsRenamed(
+        {"id": "doc_id", "first_id": "first_doc_id"}
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learned from three quarters of the labelled ones."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    scores = toxicity.toxicity_scores(_documents(spark, folder), labels, "crc32(cast(id AS string)) % 4 = 2")
+    return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int")).withColumnRenamed("id", "doc_id")

@@ -81,3 +81,15 @@ def hashed_words(texts: pa.Array) -> Words:
     bounds = np.searchsorted(starts, offsets)
     rows = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
     return Words(hashes, rows, starts, ends, bounds)
+
+
+def rolling_sums(hashes: np.ndarray) -> np.ndarray:
+    """Sums from which the hash of any span of words follows."""
+    size = max(SLICE_BYTES * 2, 1 << len(hashes).bit_length())
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(_BASE, size)[: len(hashes)])])
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of spans of words; equal spans have equal hashes wherever they lie."""
+    size = max(SLICE_BYTES * 2, 1 << (len(sums) - 1).bit_length())
+    return mixed((sums[ends] - sums[starts]) * _powers(_INVERSE, size)[starts])
