@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 from pathlib import Path
 
 import duckdb
@@ -9,7 +10,7 @@ from compare import assert_same, duck
 from conftest import data_dir
 from tributary import hub
 from tributary.operators import cdc
-from tributary.operators.ordered_scan import suffix_min
+from tributary.streaming import landing_stream
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "tributary" / "operators"
 
@@ -88,18 +89,26 @@ def test_daily_merge_equals_current_state(spark, tmp_path):
     assert [(r.order_id, r.note) for r in merged] == [(2, "c")]
 
 
-def test_suffix_min_with_hot_key_matches_brute_force(spark):
-    # Made-up rows: one key holds most rows so it spans several partitions.
-    import random
+def _landed(spark, rows):
+    # Made-up changes: sequence, order, landing hour and commit minute.
+    return spark.createDataFrame(
+        [(f"f{landed}", dt.datetime(2026, 1, 1) + dt.timedelta(hours=landed), f"{seq:035d}", "U", "t",
+          dt.datetime(2026, 1, 1) + dt.timedelta(minutes=commit), order) for seq, order, landed, commit in rows],
+        "landed_file string, landed_at timestamp, header__change_seq string, header__change_oper string, "
+        "header__transaction_id string, header__timestamp timestamp, OrderID bigint",
+    )
+
 
+def test_late_arrivals_match_brute_force(spark):
     rnd = random.Random(7)
-    rows = [(0 if rnd.random() < 0.6 else rnd.randint(1, 20), i, rnd.randint(0, 10_000)) for i in range(3000)]
-    rows.append((5, 3000, None))
-    df = spark.createDataFrame(rows, "k long, o long, v long")
-    got = {(r.k, r.o): r.m for r in suffix_min(df, "o", "v", "m", key="k", partitions=7).collect()}
-    glob = {r.o: r.g for r in suffix_min(df, "o", "v", "g", partitions=5).collect()}
-    for k, o, _ in rows:
-        later = [v for kk, oo, v in rows if kk == k and oo > o and v is not None]
-        assert got[(k, o)] == (min(later) if later else None)
-        later_all = [v for _, oo, v in rows if oo > o and v is not None]
-        assert glob[o] == (min(later_all) if later_all else None)
+    rows = [(i, 0 if rnd.random() < 0.6 else rnd.randint(1, 9), rnd.randint(i // 20, i // 20 + 5), i) for i in range(300)]
+    got = {int(r.change_seq): r.overtaken_same_order for r in cdc.late_arrivals(_landed(spark, rows)).collect()}
+    over = {s: [o2 == o for s2, o2, l2, _ in rows if s2 > s and l2 < l] for s, o, l, _ in rows}
+    assert got == {s: any(same) for s, same in over.items() if same}
+
+
+def test_only_changes_over_an_hour_behind_an_earlier_landing_are_late(spark):
+    rows = [(1, 1, 0, 120), (2, 1, 1, 60), (3, 1, 1, 59), (4, 1, 1, 300), (5, 1, 1, 61), (6, 1, 2, 239), (7, 1, 2, 240)]
+    log = _landed(spark, rows)
+    kept = landing_stream.timely_changes(log, landing_stream.latest_commits(log))
+    assert sorted(int(r[0]) for r in kept.collect()) == [1, 2, 4, 5, 7]

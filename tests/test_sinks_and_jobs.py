@@ -1,3 +1,5 @@
+import json
+
 import datetime as dt
 
 import pytest
@@ -93,3 +95,16 @@ def test_lineage_closure_brute_force(spark):
                 want[(t, s)] = hops
             seen |= frontier
     assert got == want
+
+
+def test_lineage_of_a_long_chain_is_complete(spark):
+    edges = spark.createDataFrame([(f"d{i}", f"d{i + 1}") for i in range(15)], "source string, target string")
+    hops = {(r.dataset, r.upstream): r.hops for r in jr.lineage_closure(edges).collect()}
+    assert hops == {(f"d{j}", f"d{i}"): j - i for i in range(16) for j in range(i + 1, 16)}
+
+
+def test_requested_partition_names_are_trimmed(spark):
+    args = [json.dumps({"partition_cols": text}) for text in ("Region, FiscalYear,", " Line1", "Region, ")]
+    rows = [(i, "csv_to_parquet", text) for i, text in enumerate(args)]
+    found = jr.resolve(spark.createDataFrame(rows, "request_id long, job_name string, args string"))
+    assert [r.partition_cols for r in found.orderBy("request_id").collect()] == [["region", "fiscal_year"], ["line1"], ["region"]]

@@ -21,17 +21,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The two-pass camel-to-snake patterns: first split before a capital that
-# starts a lowercase run, then split between a lowercase letter or digit and
-# a following capital.
-_CAPITALISED_WORD = re.compile("(.)([A-Z][a-z]+)")
-_LOWER_THEN_UPPER = re.compile("([a-z0-9])([A-Z])")
+# The places where an underscore goes: before a capital after a lowercase letter
+# or digit, and before a capital that starts a word within a line.
+BOUNDARY = "(?<=[a-z0-9])(?=[A-Z])|(?<=[^\\n])(?=[A-Z][a-z])"
 
 
 def snake_case(name: str) -> str:
     """Return ``name`` converted by the naming rule described above."""
-    first = _CAPITALISED_WORD.sub(r"\1_\2", name)
-    return _LOWER_THEN_UPPER.sub(r"\1_\2", first).lower()
+    return re.sub(BOUNDARY, "_", name).lower()
 
 
 class ColumnNameCollision(ValueError):
@@ -86,5 +83,4 @@ def normalize_partition_names(partition_cols: str | Iterable[str] | None) -> lis
 
 def snake_case_column(name: Column) -> Column:
     """The naming rule as a Spark expression, for names held in data."""
-    first = F.regexp_replace(name, _CAPITALISED_WORD.pattern, "$1_$2")
-    return F.lower(F.regexp_replace(first, _LOWER_THEN_UPPER.pattern, "$1_$2"))
+    return F.lower(F.regexp_replace(name, BOUNDARY, "_"))

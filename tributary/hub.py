@@ -29,7 +29,7 @@ RAW_TABLES = (
 )
 
 # Point in time used by the audit snapshot report.
-AUDIT_AS_OF = dt.datetime(2026, 4, 1, 0, 0, 0)
+AUDIT_AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def page_completeness(pages: DataFrame) -> DataFrame:
             F.coalesce("repeated_fetches", F.lit(0)).cast("bigint").alias("repeated_fetches"),
             F.coalesce("failed_fetches", F.lit(0)).cast("bigint").alias("failed_fetches"),
             F.coalesce(
-                F.col("any_done") & (F.col("records") == F.col("total_size")), F.lit(False)
+                F.col("any_done") & (F.coalesce("records", F.lit(0)) == F.col("total_size")), F.lit(False)
             ).alias("complete"),
         )
     )

@@ -16,9 +16,9 @@ Scale notes.  One key of the source table may hold a large share of all
 changes.  The replay operators therefore use aggregates (``max`` over a
 struct whose first field is the sequence) that combine map-side before the
 shuffle, instead of windows partitioned by key, which would put a hot key's
-rows into one task.  Where an order-dependent scan is unavoidable it goes
-through ``ordered_scan.suffix_min`` or a time-bucketed window that splits a
-key's history over many tasks.
+rows into one task.  Where an order-dependent scan is unavoidable it runs over
+one row per landing, or in time buckets that split a key's history over many
+tasks.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tributary.functions.naming import normalized_names
-from tributary.operators.ordered_scan import suffix_min
 
 SEQ = "header__change_seq"
 OPER = "header__change_oper"
@@ -303,34 +302,31 @@ def late_arrivals(log: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     """Changes that landed after a later-committed change had landed.
 
     A change's first landing is the earliest ``landed_at`` of its copies.  It
-    is late when some change with a greater sequence landed first, i.e. when
-    its first landing exceeds the minimum first landing of all greater
-    sequences (a suffix minimum in sequence order).  The same scan within
-    each key tells whether the overtaking change was of the same key.  Both
-    scans run range-partitioned (see ``ordered_scan``), never in one task.
+    is late when an earlier landing already held a greater sequence, and
+    overtaken by its own order when an earlier landing of that order did.
+    Both need only the greatest sequence of each landing, so the windows run
+    over one row per landing time, or per order and landing time.
     """
     changes = dedup_redelivered(log).select(
-        _q(SEQ),
-        _q(LANDED_AT).alias("first_landed_at"),
+        _q(SEQ).alias("change_seq"),
         _q(key).alias("order_id"),
         _q(OPER).alias("oper"),
         _q(COMMIT_TS).alias("commit_at"),
-    ).withColumn("landed_us", F.unix_micros("first_landed_at"))
-    scanned = suffix_min(changes, SEQ, "landed_us", "later_min")
-    scanned = suffix_min(scanned, SEQ, "landed_us", "key_later_min", key="order_id")
-    return scanned.where(F.col("later_min") < F.col("landed_us")).select(
-        F.col(SEQ).alias("change_seq"),
-        "order_id",
-        "oper",
-        "commit_at",
-        "first_landed_at",
-        (
-            (F.unix_micros("first_landed_at") - F.unix_micros("commit_at"))
-            / F.lit(1_000_000.0)
-        ).alias("delay_seconds"),
-        F.coalesce(F.col("key_later_min") < F.col("landed_us"), F.lit(False)).alias(
-            "overtaken_same_order"
-        ),
+        _q(LANDED_AT).alias("first_landed_at"),
+    )
+
+    def greatest_before(name: str, *keys: str) -> DataFrame:
+        earlier = Window.partitionBy(*keys).orderBy("first_landed_at").rowsBetween(Window.unboundedPreceding, -1)
+        landings = changes.groupBy(*keys, "first_landed_at").agg(F.max("change_seq").alias("greatest"))
+        return landings.select(*keys, "first_landed_at", F.max("greatest").over(earlier).alias(name))
+
+    late = changes.join(greatest_before("seen"), "first_landed_at").where("change_seq < seen")
+    late = late.join(greatest_before("seen_of_order", "order_id"), ["order_id", "first_landed_at"])
+    delay = F.unix_micros("first_landed_at") - F.unix_micros("commit_at")
+    return late.select(
+        "change_seq", "order_id", "oper", "commit_at", "first_landed_at",
+        (delay / F.lit(1_000_000.0)).alias("delay_seconds"),
+        F.coalesce(F.col("change_seq") < F.col("seen_of_order"), F.lit(False)).alias("overtaken_same_order"),
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.naming import snake_case_column
+from tributary.workspace import checkpointed
 
 # Tag written as source_system by each job.
 JOB_TAGS = {
@@ -59,7 +60,7 @@ def resolve(requests: DataFrame) -> DataFrame:
         job.isin(*TABLE_JOBS), mode.isin(*TABLE_MODES)
     )
     parts = F.filter(
-        F.transform(F.split(F.coalesce(F.col("a").getItem("partition_cols"), F.lit("")), ","), F.trim),
+        F.transform(F.split(F.coalesce(F.col("a").getItem("partition_cols"), F.lit("")), ","), lambda x: F.trim(x)),
         lambda x: x != "",
     )
     partition_cols = F.transform(parts, snake_case_column)
@@ -94,33 +95,23 @@ def resolve(requests: DataFrame) -> DataFrame:
     )
 
 
-def lineage_closure(edges: DataFrame, max_hops: int = 64) -> DataFrame:
+def lineage_closure(edges: DataFrame) -> DataFrame:
     """All (dataset, upstream, hops) pairs reachable through ingest edges.
 
-    ``edges`` has ``source`` and ``target``.  Paths grow one edge per round
-    by a join with the edge list, keeping the fewest hops per pair, until a
-    round adds nothing (at most the graph's depth).  Each round's result is
-    checkpointed so the plan does not grow with the number of rounds.
+    ``edges`` has ``source`` and ``target``.  Each round extends only the
+    pairs that the round before found, so the first time a pair appears gives
+    its fewest hops, and ends when a round finds none.  Every round's pairs
+    are checkpointed, so the plan does not grow with their number.
     """
     e = edges.select(F.col("source").alias("s"), F.col("target").alias("t")).where(
         F.col("s").isNotNull() & F.col("t").isNotNull() & (F.col("s") != F.col("t"))
     ).distinct()
-    paths = e.select(F.col("t").alias("dataset"), F.col("s").alias("upstream"), F.lit(1).alias("hops"))
-    paths = paths.checkpoint()
-    known = paths.count()
-    for _ in range(max_hops):
-        step = paths.join(e, paths["upstream"] == e["t"]).select(
-            paths["dataset"], e["s"].alias("upstream"), (paths["hops"] + 1).alias("hops")
-        )
-        paths = (
-            paths.unionByName(step)
-            .where(F.col("dataset") != F.col("upstream"))
-            .groupBy("dataset", "upstream")
-            .agg(F.min("hops").alias("hops"))
-            .checkpoint()
-        )
-        now = paths.count()
-        if now == known:
-            break
-        known = now
-    return paths.select("dataset", "upstream", F.col("hops").cast("int").alias("hops"))
+    newest = checkpointed(e.select(F.col("t").alias("dataset"), F.col("s").alias("upstream"), F.lit(1).alias("hops")))
+    found = newest
+    while not newest.isEmpty():
+        longer = newest.join(e, newest["upstream"] == e["t"]).where(F.col("dataset") != F.col("s")).select(
+            "dataset", F.col("s").alias("upstream"), (F.col("hops") + 1).alias("hops")
+        ).distinct()
+        newest = checkpointed(longer.join(found, ["dataset", "upstream"], "left_anti").select("dataset", "upstream", "hops"))
+        found = checkpointed(found.unionByName(newest))
+    return found.select("dataset", "upstream", F.col("hops").cast("int").alias("hops"))

@@ -11,14 +11,14 @@ modification-time order, which is their landing order.
 * ``start_current_state`` merges each micro-batch into a snapshot table with
   the newer-change-wins rule, which makes a replayed batch harmless.
 * ``start_changes_per_hour`` drops rows more than an hour older than the
-  event time seen so far (an event-time watermark), removes repeated
-  changes with watermark-bounded state, and writes per-batch hourly counts
-  that sum to the final report.
+  latest commit that an earlier landing held, and counts what is left by hour.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -51,9 +51,14 @@ def start_incremental_load(
     checkpoint: str,
     tag: str = "qlik_replicate",
     available_now: bool = True,
+    ingested_at: dt.datetime | None = None,
 ) -> StreamingQuery:
-    """Append every newly landed file's rows to ``table`` exactly once."""
-    out = add_ingestion_metadata(normalize_column_names(stream), tag)
+    """Append every newly landed file's rows to ``table`` exactly once.
+
+    All rows of one run carry the same load time, by default its start.
+    """
+    ingested_at = ingested_at or dt.datetime.now(dt.timezone.utc)
+    out = add_ingestion_metadata(normalize_column_names(stream), tag, ingested_at)
     writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.toTable(table)
@@ -78,6 +83,28 @@ def start_current_state(
     return writer.start()
 
 
+def latest_commits(rows: DataFrame) -> DataFrame:
+    """The latest commit time that each landing held, operations of all kinds included."""
+    return rows.groupBy(cdc.LANDED_AT).agg(F.max(cdc.COMMIT_TS).alias("latest"))
+
+
+def timely_changes(rows: DataFrame, landings: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """Sequence and commit time of the changes in ``rows`` that did not land too late.
+
+    ``landings`` has the latest commit of each landing so far, those of
+    ``rows`` included.  A change is too late when its commit is more than
+    ``delay`` older than the latest that any strictly earlier landing held.
+    """
+    earlier = Window.orderBy(cdc.LANDED_AT).rowsBetween(Window.unboundedPreceding, -1)
+    seen = landings.groupBy(cdc.LANDED_AT).agg(F.max("latest").alias("latest"))
+    seen = seen.select(cdc.LANDED_AT, F.max("latest").over(earlier).alias("seen"))
+    timely = F.col("seen").isNull() | (F.col(cdc.COMMIT_TS) >= F.col("seen") - F.expr(f"INTERVAL {delay}"))
+    return (
+        rows.where(F.col(cdc.OPER).isin(*cdc.CHANGE_OPS)).join(seen, cdc.LANDED_AT)
+        .where(timely).select(cdc.SEQ, cdc.COMMIT_TS).distinct()
+    )
+
+
 def start_changes_per_hour(
     stream: DataFrame,
     target_path: str,
@@ -85,42 +112,27 @@ def start_changes_per_hour(
     delay: str = "1 hour",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Count distinct changes per commit hour, dropping rows later than ``delay``.
+    """Keep the changes that ``read_changes_per_hour`` counts.
 
-    Each micro-batch writes its hourly counts of newly kept changes to its
-    own folder (``batch=<id>``), replacing it if the batch is replayed;
-    ``read_changes_per_hour`` sums them.
+    Each micro-batch may hold many files.  It writes its landings' latest
+    commits and its timely changes to folders of its own, which a replay of
+    the batch replaces, and reads the landings of the batches before it.
     """
-    # Every landed row, before images included, advances event time; only
-    # I, U and D rows are counted.
-    kept = (
-        stream.withWatermark(cdc.COMMIT_TS, delay)
-        .where(F.col(cdc.OPER).isin(*cdc.CHANGE_OPS))
-        .select(cdc.SEQ, cdc.COMMIT_TS)
-        .dropDuplicates([cdc.SEQ, cdc.COMMIT_TS])
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(F.window(cdc.COMMIT_TS, "1 hour").alias("w")).agg(
-            F.count(F.lit(1)).alias("changes")
-        )
-        counts.select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "changes"
-        ).write.mode("overwrite").parquet(f"{target_path}/batch={batch_id}")
-
-    writer = (
-        kept.writeStream.foreachBatch(write)
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-    )
+        spark = batch.sparkSession
+        latest_commits(batch).write.mode("overwrite").parquet(f"{target_path}/landings/batch={batch_id}")
+        landings = spark.read.parquet(f"{target_path}/landings").where(F.col("batch") <= batch_id)
+        timely_changes(batch, landings, delay).write.mode("overwrite").parquet(f"{target_path}/changes/batch={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_changes_per_hour(spark: SparkSession, target_path: str) -> DataFrame:
-    """The hourly change counts written by ``start_changes_per_hour``."""
-    return (
-        spark.read.parquet(target_path)
-        .groupBy("window_start", "window_end")
-        .agg(F.sum("changes").cast("bigint").alias("changes"))
+    """Distinct changes per commit hour, as kept by ``start_changes_per_hour``."""
+    changes = spark.read.parquet(f"{target_path}/changes").select(cdc.SEQ, cdc.COMMIT_TS).distinct()
+    return changes.groupBy(F.window(cdc.COMMIT_TS, "1 hour").alias("hour")).agg(F.count(F.lit(1)).alias("changes")).select(
+        F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"), "changes"
     )
