@@ -86,7 +86,9 @@ def mixture_slots(targets: DataFrame, seed: int = 0) -> DataFrame:
     """One row per slot of the mix: ``shard``, ``slot`` in it, ``position`` of the source, ``block``."""
     chunks = targets.where("slots > 0").select(
         "*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(CHUNK_SLOTS).cast("long"))).alias("from")
-    ).repartition("position", "from")
+    )
+    # A number of its own keeps these few rows, which grow into most of the mix, apart.
+    chunks = chunks.repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "position", "from")
     turns = chunks.select(
         "*", F.explode(F.sequence("from", F.least(F.col("from") + CHUNK_SLOTS, F.col("slots")) - 1)).alias("turn")
     )
@@ -151,7 +153,7 @@ def mix_sources(
     pieces = pieces.withColumn("words", end - F.greatest(F.col("start"), F.col("block") * BLOCK_WORDS))
     drawn = mixture_slots(targets, seed).groupBy("position", "block").agg(F.count(F.lit(1)).alias("draws"))
     taken = (
-        pieces.join(drawn, ["position", "block"])
+        pieces.join(drawn.hint("merge"), ["position", "block"])  # as many rows as blocks: never broadcast
         .groupBy("id", "source").agg(F.sum(F.col("words") * F.col("draws")).alias("taken"))
         .select(F.col("id").alias("taken_id"), F.col("source").alias("taken_source"), "taken")
     )
