@@ -109,7 +109,7 @@ def similar_sets(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     chosen = sketches.join(needed, "key", "left_semi").select(F.col("id").alias("chosen"))
     texts = docs.join(chosen, docs["id"] == chosen["chosen"], "left_semi")
-    sets = checkpointed(_arrays(texts, whole=True).dropDuplicates(["key"]).select("key", "grams"))
+    sets = _arrays(texts, whole=True).dropDuplicates(["key"]).select("key", "grams")
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     overlap = both.select("a", "b", F.size(F.array_intersect("left", "right")).alias("common"),
                           (F.size("left") + F.size("right")).alias("sizes"))
