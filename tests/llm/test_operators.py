@@ -67,6 +67,7 @@ def test_byte_bpe_equals_the_library(odd_rows):
         ids = codec.encode(text)
         assert ids == library.encode_ordinary(text)
         assert codec.decode(ids) == text.encode()
+    assert [ids.tolist() for ids in codec.encode_all(texts)] == [codec.encode(text) for text in texts]
     assert [n for n, _, _ in codec.digests(texts)] == [len(codec.encode(text)) for text in texts]
 
 

@@ -15,8 +15,9 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import filterfalse
+from itertools import chain, filterfalse
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -26,7 +27,6 @@ from tributary.llm.words import in_bounded_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_PIECES = 400_000
-REMEMBERED_LENGTH = 40
 BATCH_CHARS = 4_000_000
 
 
@@ -116,6 +116,7 @@ class ByteBpe:
         }
         self._ids: dict[str, str] = {}
         self._decoded: dict[str, bytes] = {}
+        self._lists: dict[str, list[int]] = {}
 
     def merged(self, pieces: list[bytes]) -> list[list[int]]:
         """Token ids of each piece: merge the lowest rank first, leftmost among equals."""
@@ -170,6 +171,18 @@ class ByteBpe:
     def encode(self, text: str) -> list[int]:
         return [i for ids in self.merged([piece.encode() for piece in self.split(text)]) for i in ids]
 
+    def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Token ids of each text; frequent pieces are merged once."""
+        split = [self.split(text) for text in texts]
+        unknown: set[str] = set()
+        for pieces in split:
+            unknown.update(filterfalse(self._lists.__contains__, pieces))
+        new = list(unknown)
+        lists = self._lists if len(self._lists) + len(new) <= REMEMBERED_PIECES else self._lists.copy()
+        lists.update(zip(new, self.merged([piece.encode() for piece in new])))
+        for pieces in split:
+            yield np.fromiter(chain.from_iterable(map(lists.__getitem__, pieces)), np.int32)
+
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
@@ -244,7 +257,7 @@ def encoded_documents(
     an empty table gives no rows.
     """
     shared = _share(docs, ranks_file, pattern)
-    return _per_text(docs, id_column, text_column, "ids array<bigint>", lambda texts: [(_codec(shared).encode(text),) for text in texts])
+    return _per_text(docs, id_column, text_column, "ids array<int>", lambda texts: zip(_codec(shared).encode_all(texts)))
 
 
 def round_trip_digests(
