@@ -71,7 +71,9 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     kind = docs.schema["id"].dataType.simpleString()
     runs = checkpointed(docs.mapInArrow(run, f"id {kind}, start bigint, end bigint, span bigint"))
     repeated = runs.groupBy("span").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
-    later = runs.join(repeated.where("n > 1"), "span").where("struct(id, start) != first")
+    # Written first, so that the join can split a passage that very many texts hold.
+    repeated = checkpointed(repeated.where("n > 1").drop("n"))
+    later = runs.join(repeated, "span").where("struct(id, start) != first")
     return united(later.select("id", F.col("first.id").alias("first_id"), "start", "end"))
 
 
