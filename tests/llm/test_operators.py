@@ -143,6 +143,16 @@ def test_planted_passages_are_found_and_clean_texts_left_alone(make_docs, find):
     assert all(texts[row.id].encode()[row.start:row.end].decode() == passage for row in found)
 
 
+@pytest.mark.parametrize("find", [sentence_spans.repeated_spans, suffix_dedup.repeated_passages])
+def test_both_copies_within_a_later_text_are_found(make_docs, find):
+    rnd = random.Random(9)
+    sentence = lambda: " ".join(words_from(rnd, 10**6, 10)) + "."
+    passage = " ".join(sentence() for _ in range(7))
+    texts = [f"{sentence()} {passage} {sentence()}", f"{passage} {sentence()} {sentence()} {passage}"]
+    found = find(make_docs(list(enumerate(texts)))).where("id = 1").collect()
+    assert [texts[1].encode()[row.start:row.end].decode() for row in found] == [passage] * 2
+
+
 def test_spans_are_cut_out(make_docs, spark):
     docs = make_docs([(1, "keep é cut keep"), (2, None)])
     spans = spark.createDataFrame([(1, 8, 12)], "id long, start long, end long")

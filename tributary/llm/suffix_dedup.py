@@ -28,6 +28,7 @@ BLOCK = 8
 BLOCKS = 3
 WINDOW = 16
 MIN_WORDS = 40
+GROUPS = 64
 
 
 def minimisers(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -70,6 +71,27 @@ def _extended(rows: pa.RecordBatch) -> Iterator[tuple[int, int, int]]:
                 yield row, int(mine.starts[at + start] - offsets[row]), int(mine.ends[at + end - 1] - offsets[row])
 
 
+def _with_earlier(suffixes: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``other``, the last suffix of the text before among those with equal keys."""
+    order = Window.partitionBy(*keys).orderBy("id", "at")
+    before = suffixes.withColumn("before", F.lag(F.struct("id", "at")).over(order))
+    other = F.last(F.when(F.col("before.id") != F.col("id"), F.col("before")), ignorenulls=True)
+    return before.withColumn("other", other.over(order)).drop("before")
+
+
+def _neighbours(suffixes: DataFrame, keys: list[str]) -> DataFrame:
+    """Each suffix with ``other``, one of an earlier text among those with equal blocks.
+
+    A passage may stand in very many texts, so these are dealt to groups.
+    Suffixes are compared within their group, and those of the groups' first
+    texts with each other.
+    """
+    dealt = suffixes.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(GROUPS)))
+    within = checkpointed(_with_earlier(dealt, [*keys, "group"]))
+    firsts = _with_earlier(within.where("other IS NULL").drop("other"), keys)
+    return within.unionByName(firsts).where("other IS NOT NULL").select("id", "at", "other")
+
+
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id``, ``first_id``, ``start``, ``end``: byte ranges that repeat another text's passage.
 
@@ -91,8 +113,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
                 yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], ["id", "at", *keys])
 
     sparse = docs.mapInArrow(suffixes, f"id {kind}, at bigint, " + ", ".join(f"{key} bigint" for key in keys))
-    neighbour = F.lag(F.struct("id", "at")).over(Window.partitionBy(*keys).orderBy("id", "at"))
-    matches = sparse.withColumn("other", neighbour).where("other IS NOT NULL AND other.id != id")
+    matches = _neighbours(sparse, keys)
     matches = matches.groupBy("id", F.col("other.id").alias("other_id"), (F.col("at") - F.col("other.at")).alias("shift"))
     matches = checkpointed(matches.agg(F.min("at").alias("first"), F.max("at").alias("last")))
 
