@@ -153,6 +153,28 @@ def test_both_copies_within_a_later_text_are_found(make_docs, find):
     assert [texts[1].encode()[row.start:row.end].decode() for row in found] == [passage] * 2
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_sorted_suffixes_meet_the_text_before(spark, partitions):
+    rnd = random.Random(10)
+    # Every other suffix is the same, so that it fills several partitions.
+    rows = sorted({(rnd.randrange(90), i, 5 if i % 2 else rnd.randrange(60), 1, 2) for i in range(400)})
+    suffixes = spark.createDataFrame(rows, "id long, at long, block0 long, block1 long, block2 long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        found = {(row.id, row.at): (row.other_id, row.other_at) for row in suffix_dedup._neighbours(suffixes).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected = {}
+    for i, at, key, *_ in rows:
+        earlier = [(other, place) for other, place, same, *_ in rows if same == key and other < i]
+        if earlier:
+            expected[i, at] = max(earlier)
+    assert found == expected
+
+
 def test_spans_are_cut_out(make_docs, spark):
     docs = make_docs([(1, "keep é cut keep"), (2, None)])
     spans = spark.createDataFrame([(1, 8, 12)], "id long, start long, end long")

@@ -28,7 +28,7 @@ BLOCK = 8
 BLOCKS = 3
 WINDOW = 16
 MIN_WORDS = 40
-GROUPS = 64
+KEYS = [f"block{i}" for i in range(BLOCKS)]
 
 
 def minimisers(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -71,25 +71,58 @@ def _extended(rows: pa.RecordBatch) -> Iterator[tuple[int, int, int]]:
                 yield row, int(mine.starts[at + start] - offsets[row]), int(mine.ends[at + end - 1] - offsets[row])
 
 
-def _with_earlier(suffixes: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``other``, the last suffix of the text before among those with equal keys."""
-    order = Window.partitionBy(*keys).orderBy("id", "at")
-    before = suffixes.withColumn("before", F.lag(F.struct("id", "at")).over(order))
-    other = F.last(F.when(F.col("before.id") != F.col("id"), F.col("before")), ignorenulls=True)
-    return before.withColumn("other", other.over(order)).drop("before")
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted suffixes with ``other``, the last one of the text before that has equal blocks.
 
-
-def _neighbours(suffixes: DataFrame, keys: list[str]) -> DataFrame:
-    """Each suffix with ``other``, one of an earlier text among those with equal blocks.
-
-    A passage may stand in very many texts, so these are dealt to groups.
-    Suffixes are compared within their group, and those of the groups' first
-    texts with each other.
+    Suffixes without one are left out, but for those at the edges of the
+    partition, whose neighbours may lie in another: its first text's are
+    ``open``, and its last suffix may be what the next partition looks for.
+    """
+    carried, in_first = None, True
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch] if carried is None else [*carried.to_batches(), batch])
+        skip = rows.num_rows - batch.num_rows
+        keys, ids, at = np.stack([rows[key].to_numpy() for key in KEYS]), rows["id"].to_numpy(), np.arange(rows.num_rows)
+        new_key = np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)])
+        new_text = new_key | np.concatenate([[True], ids[1:] != ids[:-1]])
+        begins = np.maximum.accumulate(np.where(new_text, at, 0))
+        other = np.where(new_key[begins], -1, begins - 1)
+        is_open = (begins == 0) & in_first
+        chosen = np.flatnonzero(((other >= 0) | is_open) & (at >= skip))
+        yield _with_other(rows, chosen, other[chosen], is_open[chosen])
+        in_first = bool(is_open[-1])
+        carried = rows.take(pa.array([i for i in (other[-1], at[-1]) if i >= 0])).combine_chunks()
+    if carried is not None and not in_first:
+        yield _with_other(carried, np.array([carried.num_rows - 1]), np.array([-1]), np.array([False]))
+
+
+def _with_other(rows: pa.Table, chosen: np.ndarray, other: np.ndarray, is_open: np.ndarray) -> pa.RecordBatch:
+    others = pa.array(other, mask=other < 0)
+    columns = [*rows.take(pa.array(chosen)).columns, rows["id"].take(others), rows["at"].take(others)]
+    flat = [column.combine_chunks() for column in columns]
+    flat = [column.chunk(0) if isinstance(column, pa.ChunkedArray) else column for column in flat]
+    return pa.RecordBatch.from_arrays([*flat, pa.array(is_open)], [*rows.column_names, "other_id", "other_at", "open"])
+
+
+def _neighbours(suffixes: DataFrame) -> DataFrame:
+    """``id``, ``at``, ``other_id`` and ``other_at``: suffixes and an equal one of an earlier text.
+
+    All suffixes are sorted over the cluster, so one passage that very many
+    texts hold spreads over as many partitions as it fills.
     """
-    dealt = suffixes.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(GROUPS)))
-    within = checkpointed(_with_earlier(dealt, [*keys, "group"]))
-    firsts = _with_earlier(within.where("other IS NULL").drop("other"), keys)
-    return within.unionByName(firsts).where("other IS NOT NULL").select("id", "at", "other")
+    kind = suffixes.schema["id"].dataType.simpleString()
+    schema = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in suffixes.schema)
+    ordered = suffixes.repartitionByRange(*KEYS, "id").sortWithinPartitions(*KEYS, "id", "at")
+    compared = checkpointed(ordered.mapInArrow(_compared, f"{schema}, other_id {kind}, other_at bigint, open boolean"))
+    order = Window.partitionBy(*KEYS).orderBy("id", "at")
+    edges = compared.where("open OR other_id IS NULL").select("id", "at", *KEYS, "open")
+    edges = edges.withColumn("before", F.lag(F.struct("id", "at")).over(order))
+    other = F.last(F.when(F.col("before.id") != F.col("id"), F.col("before")), ignorenulls=True).over(order)
+    edges = edges.withColumn("other", other).where("open").select("id", "at", "other.id", "other.at")
+    found = compared.select("id", "at", "other_id", "other_at").unionAll(edges)
+    return found.where("other_id IS NOT NULL")
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -103,18 +136,16 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     ship_to_executors(docs.sparkSession)
     docs = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")).where("id IS NOT NULL")
     kind = docs.schema["id"].dataType.simpleString()
-    keys = [f"block{i}" for i in range(BLOCKS)]
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in in_bounded_slices(batch, 1):
                 rows, *columns = _suffixes(part.column(1))
                 ids = part.column(0).take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], ["id", "at", *keys])
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], ["id", "at", *KEYS])
 
-    sparse = docs.mapInArrow(suffixes, f"id {kind}, at bigint, " + ", ".join(f"{key} bigint" for key in keys))
-    matches = _neighbours(sparse, keys)
-    matches = matches.groupBy("id", F.col("other.id").alias("other_id"), (F.col("at") - F.col("other.at")).alias("shift"))
+    sparse = docs.mapInArrow(suffixes, f"id {kind}, at bigint, " + ", ".join(f"{key} bigint" for key in KEYS))
+    matches = _neighbours(sparse).groupBy("id", "other_id", (F.col("at") - F.col("other_at")).alias("shift"))
     matches = checkpointed(matches.agg(F.min("at").alias("first"), F.max("at").alias("last")))
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
