@@ -54,11 +54,12 @@ def _suffixes(texts: pa.Array) -> tuple[np.ndarray, ...]:
 
 
 def _extended(rows: pa.RecordBatch) -> Iterator[tuple[int, int, int]]:
-    """For each match its row and the byte range in the later text, extended both ways."""
+    """For each match of a pair its row and the byte range in the later text, extended both ways."""
     mine, theirs = hashed_words(rows["text"]), hashed_words(rows["other_text"])
     offsets = np.concatenate([[0], np.cumsum(pc.binary_length(rows["text"]).to_numpy(zero_copy_only=False))])
-    places = zip(*(rows[c].to_numpy() for c in ("first", "last", "shift")))
-    for row, (first, last, shift) in enumerate(places):
+    matches = rows["matches"]
+    places = zip(*(pc.struct_field(matches.flatten(), c).to_pylist() for c in ("first", "last", "shift")))
+    for row, (first, last, shift) in zip(pc.list_parent_indices(matches).to_pylist(), places):
         a = mine.hashes[mine.bounds[row]: mine.bounds[row + 1]]
         b = theirs.hashes[theirs.bounds[row]: theirs.bounds[row + 1]]
         low, high = max(0, shift), min(len(a), len(b) + shift)
@@ -146,17 +147,19 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     sparse = docs.mapInArrow(suffixes, f"id {kind}, at bigint, " + ", ".join(f"{key} bigint" for key in KEYS))
     matches = _neighbours(sparse).groupBy("id", "other_id", (F.col("at") - F.col("other_at")).alias("shift"))
-    matches = checkpointed(matches.agg(F.min("at").alias("first"), F.max("at").alias("last")))
+    matches = matches.agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    pairs = checkpointed(matches.groupBy("id", "other_id").agg(F.collect_list(F.struct("first", "last", "shift")).alias("matches")))
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in in_bounded_slices(batch, batch.schema.get_field_index("text")):
+            mine, theirs = map(batch.schema.get_field_index, ("text", "other_text"))
+            for part in (part for half in in_bounded_slices(batch, mine) for part in in_bounded_slices(half, theirs)):
                 found = list(_extended(part))
                 rows, starts, ends = (pa.array([x[i] for x in found], pa.int64()) for i in range(3))
                 columns = [part["id"].take(rows), part["other_id"].take(rows), starts, ends]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "first_id", "start", "end"])
 
-    both = matches.join(docs.dropDuplicates(["id"]), "id").join(
+    both = pairs.join(docs.dropDuplicates(["id"]), "id").join(
         docs.dropDuplicates(["id"]).toDF("other_id", "other_text"), "other_id"
-    ).select("id", "other_id", "shift", "first", "last", "text", "other_text")
+    ).select("id", "other_id", "matches", "text", "other_text")
     return united(both.mapInArrow(extended, f"id {kind}, first_id {kind}, start bigint, end bigint"))
