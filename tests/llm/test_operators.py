@@ -225,3 +225,14 @@ def test_toxicity_generalises(make_docs):
     held_out = [row for row in toxicity.toxicity_scores(docs, labels, "crc32(cast(id AS string)) % 4 = 2").collect() if row.held_out]
     assert all(zlib.crc32(str(row.id).encode()) % 4 == 2 for row in held_out)
     assert sum((row.score >= 0.3) == (row.id % 4 == 0) for row in held_out) >= 0.95 * len(held_out)
+
+
+def test_a_single_link_among_many_holders_of_a_passage_is_found(make_docs):
+    # Made-up texts that all share a long passage; only the last two are similar enough.
+    rnd = random.Random(11)
+    passage = words_from(rnd, 10**6, 60)
+    texts = [" ".join(passage + words_from(rnd, 10**6, rnd.randrange(24, 40))) for _ in range(400)]
+    extra = words_from(rnd, 10**6, 30)
+    texts += [" ".join(passage + extra), " ".join(passage + extra[:22] + words_from(rnd, 10**6, 5))]
+    found = {row.id: row.component_id for row in ngram_join.near_duplicate_groups(make_docs(list(enumerate(texts)))).collect()}
+    assert found == {**{i: i for i in range(401)}, 401: 400}

@@ -7,8 +7,12 @@ its shingles with the smallest hashes, blocked by shingle, and only rows that
 share enough of these can reach the required similarity.  Within a block,
 rows meet their neighbours in several pseudorandom orders, so a shingle that
 many documents hold gives as many pairs as documents, not their square.
-Pairs that meet are summed over the blocks, those whose sizes alone rule the
-similarity out are dropped, and the rest are multiplied exactly, on whole sets.
+Pairs whose sizes alone rule the similarity out are dropped, and the rest are
+multiplied exactly, on whole sets.  That joins most groups.  What neighbours
+can miss are links between sets of different groups, so a second product covers
+all of these: blocks that only one group holds drop out, each set keeps its
+rarest shingles, as many as the similarity makes necessary, and every pair of
+sets from different groups that meets is compared.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.deploy import ship_to_executors
@@ -103,19 +107,75 @@ def _meetings(sketches: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def similar_sets(docs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` between the keys of sets whose similarity is high enough."""
-    pairs = checkpointed(_meetings(sketches))
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    chosen = sketches.join(needed, "key", "left_semi").select(F.col("id").alias("chosen"))
+def _whole_sets(docs: DataFrame, sketches: DataFrame, keys: DataFrame) -> DataFrame:
+    """``key`` and all ``grams`` of the sets named in ``keys``, from one text each."""
+    chosen = sketches.join(keys, "key", "left_semi").select(F.col("id").alias("chosen"))
     texts = docs.join(chosen, docs["id"] == chosen["chosen"], "left_semi")
-    sets = _arrays(texts, whole=True).dropDuplicates(["key"]).select("key", "grams")
+    return _arrays(texts, whole=True).dropDuplicates(["key"]).select("key", "grams")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` whose whole sets are similar enough."""
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     overlap = both.select("a", "b", F.size(F.array_intersect("left", "right")).alias("common"),
                           (F.size("left") + F.size("right")).alias("sizes"))
     return overlap.where(100 * F.col("common") >= SIMILAR_PERCENT * (F.col("sizes") - F.col("common"))).select("a", "b")
 
 
+def _across_groups(sets: DataFrame, enough: Column) -> DataFrame:
+    """Sets with their ``blocks`` (holders, gram) that other groups hold too, where these are ``enough``.
+
+    Two similar sets of different groups have all that they share in such blocks.
+    """
+    entries = sets.select("key", "root", "size", F.explode("grams").alias("gram"))
+    held = entries.groupBy("gram").agg(
+        F.count(F.lit(1)).alias("holders"), F.min("root").alias("least"), F.max("root").alias("most")
+    ).where("least < most").select("gram", "holders")
+    return entries.join(held, "gram").groupBy("key", "root", "size").agg(
+        F.collect_list(F.struct("holders", "gram")).alias("blocks")
+    ).where(F.size("blocks") >= enough)
+
+
+def _unmet_pairs(sets: DataFrame) -> DataFrame:
+    """All pairs ``a``, ``b`` of sets in different groups that may be similar.
+
+    Of two similar sets, each has one of the shared shingles among its rarest
+    ones, when as many are left out as the two must share, less one.
+    From the first shared shingle on, each has at least as many blocks ``left``
+    as the two share.
+    """
+    needed = F.ceil(F.col("size") * SIMILAR_PERCENT / 100).cast("int")
+    rarest = F.slice(F.sort_array("blocks"), F.lit(1), F.size("blocks") - needed + 1)
+    entries = _across_groups(sets, needed).select(
+        "key", "root", "size", F.size("blocks").alias("all"), F.posexplode(rarest.gram).alias("at", "gram")
+    )
+    entries = checkpointed(entries.select("key", "root", "size", (F.col("all") - F.col("at")).alias("left"), "gram"))
+    largest = entries.groupBy("gram", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("gram").agg(
+        F.max_by("root", F.struct("n", "root")).alias("largest"), F.count(F.lit(1)).alias("groups")
+    ).where("groups > 1").select("gram", "largest")
+    # A block's largest group is met by the others only, never by itself.
+    others = entries.join(largest, "gram").where("root != largest").toDF("gram", "a", "root_a", "size_a", "left_a", "largest")
+    met = others.join(entries.toDF("b", "root_b", "size_b", "left_b", "gram"), "gram").where(
+        (F.col("root_a") != F.col("root_b")) & ((F.col("root_b") == F.col("largest")) | (F.col("a") < F.col("b")))
+        & ((100 + SIMILAR_PERCENT) * F.least("left_a", "left_b") >= SIMILAR_PERCENT * (F.col("size_a") + F.col("size_b")))
+    )
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def grouped_sets(docs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``key`` and ``root`` of every set that is linked with another."""
+    pairs = checkpointed(_meetings(sketches))
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    links = checkpointed(_similar(pairs, _whole_sets(docs, sketches, keys)))
+    groups = components(links).toDF("key", "root")
+    rooted = sketches.join(groups, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    enough = F.greatest(F.lit(1), F.floor(ENOUGH_SHARED * F.least(F.col("size"), F.lit(SKETCH))))
+    unsettled = checkpointed(_across_groups(rooted, enough).select("key", "root", "size"))
+    sets = checkpointed(_whole_sets(docs, sketches, unsettled.select("key")))
+    more = _similar(checkpointed(_unmet_pairs(unsettled.join(sets, "key"))), sets)
+    return components(links.unionAll(more)).toDF("key", "root")
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
@@ -130,8 +190,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         F.min("id").alias("id"), F.first("size").alias("size"), F.min_by("grams", "id").alias("grams")
     )
     sets = checkpointed(sets)
-    groups = components(similar_sets(docs, sets)).select(F.col("node").alias("key"), "root")
-    rooted = sets.select("key", "id").join(groups, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    rooted = sets.select("key", "id").join(grouped_sets(docs, sets), "key", "left").withColumn("root", F.coalesce("root", "key"))
     firsts = rooted.groupBy("root").agg(F.min("id").alias("first_id"))
     found = rooted.join(firsts, "root").select("key", "first_id")
     linked = F.when(F.col("size") > 0, F.coalesce("first_id", "id")).otherwise(F.col("id"))
