@@ -32,7 +32,7 @@ from tributary.workspace import checkpointed
 SHINGLE = 5
 SIMILAR_PERCENT = 75
 SKETCH = 48
-ENOUGH_SHARED = 0.23
+ENOUGH_SHARED = 16
 ORDERS = 8
 NEIGHBOURS = 3
 LIST_PART = 2000
@@ -85,15 +85,27 @@ def _arrays(docs: DataFrame, whole: bool) -> DataFrame:
     return docs.mapInArrow(run, f"id {kind}, key bigint, size bigint, grams array<bigint>")
 
 
-def _meetings(sketches: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of sets that meet in a block and may be similar."""
+def _enough(size: Column) -> Column:
+    """How many of its smallest hashes a set of this size shares with any similar one.
+
+    Small sets and all that are similar to them are kept whole, so this is
+    exact.  For others, fewer have a chance below one in a billion.
+    """
+    whole = size <= SKETCH * SIMILAR_PERCENT // 100
+    return F.when(whole, F.ceil(size * SIMILAR_PERCENT / 100)).otherwise(F.lit(ENOUGH_SHARED)).cast("int")
+
+
+def _shared_blocks(sketches: DataFrame) -> DataFrame:
+    """``key``, ``size`` and ``blocks`` (gram, holders) of the sets that share enough with others."""
     entries = sketches.select("key", "size", F.explode("grams").alias("gram"))
     shared = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    enough = F.greatest(F.lit(1), F.floor(ENOUGH_SHARED * F.least(F.col("size"), F.lit(SKETCH))))
-    rows = (
-        entries.join(shared, "gram").groupBy("key", "size")
-        .agg(F.collect_list(F.struct("gram", "holders")).alias("blocks")).where(F.size("blocks") >= enough)
-    )
+    return entries.join(shared, "gram").groupBy("key", "size").agg(
+        F.collect_list(F.struct("gram", "holders")).alias("blocks")
+    ).where(F.size("blocks") >= _enough(F.col("size")))
+
+
+def _meetings(rows: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets that meet in a block, share enough and may be similar."""
     placed = rows.select("key", "size", F.inline("blocks")).withColumn(
         "place", F.shiftrightunsigned(F.xxhash64("key", F.pmod("gram", F.lit(ORDERS))), 33)
     )
@@ -102,9 +114,12 @@ def _meetings(sketches: DataFrame) -> DataFrame:
     others = F.array(*[F.lead(F.struct("key", "size"), i).over(block) for i in range(1, NEIGHBOURS + 1)])
     near = placed.select("key", "size", others.alias("others")).select("key", "size", F.explode("others").alias("other"))
     sizes = (F.least("size", "other.size"), F.greatest("size", "other.size"))
-    return near.where(100 * sizes[0] >= SIMILAR_PERCENT * sizes[1]).select(
+    pairs = near.where(100 * sizes[0] >= SIMILAR_PERCENT * sizes[1]).select(
         F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b")
     ).distinct()
+    grams = rows.select("key", _enough(F.col("size")), "blocks.gram")
+    both = pairs.join(grams.toDF("a", "enough_a", "left"), "a").join(grams.toDF("b", "enough_b", "right"), "b")
+    return both.where(F.size(F.array_intersect("left", "right")) >= F.greatest("enough_a", "enough_b")).select("a", "b")
 
 
 def _whole_sets(docs: DataFrame, sketches: DataFrame, keys: DataFrame) -> DataFrame:
@@ -164,13 +179,14 @@ def _unmet_pairs(sets: DataFrame) -> DataFrame:
 
 def grouped_sets(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """``key`` and ``root`` of every set that is linked with another."""
-    pairs = checkpointed(_meetings(sketches))
+    rows = checkpointed(_shared_blocks(sketches))
+    pairs = checkpointed(_meetings(rows))
     keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     links = checkpointed(_similar(pairs, _whole_sets(docs, sketches, keys)))
     groups = components(links).toDF("key", "root")
-    rooted = sketches.join(groups, "key", "left").withColumn("root", F.coalesce("root", "key"))
-    enough = F.greatest(F.lit(1), F.floor(ENOUGH_SHARED * F.least(F.col("size"), F.lit(SKETCH))))
-    unsettled = checkpointed(_across_groups(rooted, enough).select("key", "root", "size"))
+    rooted = rows.select("key", "size", F.col("blocks.gram").alias("grams")).join(groups, "key", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "key"))
+    unsettled = checkpointed(_across_groups(rooted, _enough(F.col("size"))).select("key", "root", "size"))
     sets = checkpointed(_whole_sets(docs, sketches, unsettled.select("key")))
     more = _similar(checkpointed(_unmet_pairs(unsettled.join(sets, "key"))), sets)
     return components(links.unionAll(more)).toDF("key", "root")
