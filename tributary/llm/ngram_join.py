@@ -33,8 +33,8 @@ SHINGLE = 5
 SIMILAR_PERCENT = 75
 SKETCH = 48
 ENOUGH_SHARED = 16
-ORDERS = 8
-NEIGHBOURS = 3
+ORDERS = 4
+NEIGHBOURS = 2
 LIST_PART = 2000
 
 
@@ -181,13 +181,12 @@ def grouped_sets(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """``key`` and ``root`` of every set that is linked with another."""
     rows = checkpointed(_shared_blocks(sketches))
     pairs = checkpointed(_meetings(rows))
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    links = checkpointed(_similar(pairs, _whole_sets(docs, sketches, keys)))
+    sets = checkpointed(_whole_sets(docs, sketches, rows.select("key")))
+    links = checkpointed(_similar(pairs, sets))
     groups = components(links).toDF("key", "root")
     rooted = rows.select("key", "size", F.col("blocks.gram").alias("grams")).join(groups, "key", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "key"))
     unsettled = checkpointed(_across_groups(rooted, _enough(F.col("size"))).select("key", "root", "size"))
-    sets = checkpointed(_whole_sets(docs, sketches, unsettled.select("key")))
     more = _similar(checkpointed(_unmet_pairs(unsettled.join(sets, "key"))), sets)
     return components(links.unionAll(more)).toDF("key", "root")
 
