@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from conftest import data_dir
+from tributary import hub
 from tributary.deploy import ship_to_executors
 from tributary.operators import csv_checks
 from tributary.sources import csv_files as C
+from tributary.workspace import fresh_table_name
 
 
 def test_split_records_rfc4180():
@@ -17,6 +19,25 @@ def test_split_records_rfc4180():
     assert C.split_fields('"x,1","say ""hi""","two\r\nlines"', ",") == ["x,1", 'say "hi"', "two\r\nlines"]
 
 
+@pytest.mark.parametrize("text, fields", [
+    ('5" pipe,x\ny,z\n', [['5" pipe', "x"], ["y", "z"]]),  # a stray quote is text
+    ("a\rb,c\r\nd,", [["a\rb", "c"], ["d", ""]]),  # a lone CR ends nothing
+    ("a\n\nb", [["a"], [""], ["b"]]),  # a blank line has one empty field
+    ("x" * 200_000 + ",y", [["x" * 200_000, "y"]]),
+])
+def test_odd_records(text, fields):
+    assert [found for _, found in C.parsed_records(text, ",")] == fields
+
+
+def test_bad_records_are_quarantined_and_the_others_loaded(spark):
+    bad, good = fresh_table_name("bad"), fresh_table_name("good")
+    hub.csv_quarantine(spark, data_dir("0.01"), bad, good)
+    files = spark.read.parquet(f"{data_dir('0.01')}/csv_files.parquet")
+    records = sum(r.records for r in csv_checks.file_inventory(files).collect())
+    assert spark.table(bad).where("fields = expected").isEmpty() and not spark.table(bad).isEmpty()
+    assert spark.table(bad).count() + spark.table(good).count() == records
+
+
 def _files(spark, contents):
     rows = [(f"drops/budgets/d/f{i}.csv", i, c) for i, c in enumerate(contents)]
     return spark.createDataFrame(rows, "file_path string, n int, content string").select(

@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from tributary import hub
 from tributary.deploy import ship_to_executors
 from tributary.operators import api_checks
 from tributary.sources import rest
+from tributary.workspace import fresh_table_name
 
 BASE = "https://api.example.test"
 
@@ -36,6 +38,28 @@ def test_fetch_follows_links_retries_and_parses(spark):
     assert sorted(r.Id for r in out.collect()) == [f"r{i}" for i in range(6)]
 
 
+def test_run_that_stops_early_keeps_its_records_and_is_reported(spark):
+    ship_to_executors(spark)
+    # Made-up API answers: the last page of the first run is gone.
+    transport = rest.RecordedTransport({
+        f"{BASE}/a": [(200, _page(4, False, "/a/2", [{"Id": "a1"}, {"Id": "a2"}]))],
+        f"{BASE}/b": [(200, _page(1, True, None, [{"Id": "b1"}]))],
+    })
+    runs = spark.createDataFrame([("a", f"{BASE}/a"), ("b", f"{BASE}/b")], "query_locator string, start_url string")
+    fetched = rest.fetch_paged_runs(runs, transport, base_url=BASE, slices=2)
+    assert fetched.rdd.getNumPartitions() == 2
+    pages = fetched.checkpoint()
+    assert sorted(r.Id for r in rest.records_from_pages(pages).collect()) == ["a1", "a2", "b1"]
+    assert [r.query_locator for r in api_checks.incomplete_runs(pages).collect()] == ["a"]
+
+
+def test_failed_responses_are_quarantined(spark):
+    table = fresh_table_name("failed")
+    found = hub.api_error_pages(spark, data_dir("0.01"), table)
+    assert sorted(r.page_id for r in spark.table(table).collect()) == sorted(r.page_id for r in found.collect())
+    assert "body" in spark.table(table).columns
+
+
 def test_fetch_fails_without_secret(spark):
     ship_to_executors(spark)
     transport = rest.RecordedTransport({f"{BASE}/q": [(500, "boom")]})

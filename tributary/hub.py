@@ -19,9 +19,10 @@ from tributary.functions.metadata import add_ingestion_metadata
 from tributary.functions.naming import normalized_names
 from tributary.operators import api_checks, cdc, csv_checks, quality, records, remote_files
 from tributary.plans import requests as job_requests
+from tributary.sinks.tables import write_table
 from tributary.sources import rest
 from tributary.tables import read_source
-from tributary.workspace import fresh_path
+from tributary.workspace import fresh_path, fresh_table_name
 
 RAW_TABLES = (
     "cdc_landing", "erp_invoices", "csv_files", "shared_files", "crm_pages",
@@ -175,9 +176,15 @@ def remote_file_types(spark, tables_dir):
     return remote_files.file_type_check(read_source(spark, tables_dir, "shared_files"))
 
 
-def api_error_pages(spark, tables_dir):
-    """Failed API responses and whether they were recovered."""
-    return api_checks.error_pages(read_source(spark, tables_dir, "crm_pages"))
+def api_error_pages(spark, tables_dir, quarantine_table=None):
+    """Failed API responses and whether they were recovered.
+
+    The responses themselves are added to ``quarantine_table``, by default a new one.
+    """
+    pages = read_source(spark, tables_dir, "crm_pages")
+    failed = pages.where(F.col("http_status") != 200)
+    write_table(failed, quarantine_table or fresh_table_name("failed_responses"), mode="append")
+    return api_checks.error_pages(pages)
 
 
 def api_run_completeness(spark, tables_dir):
@@ -249,10 +256,18 @@ def accounts_upserted(spark, tables_dir):
     return read_snapshot(spark, target, version).drop("__modified", "run_at")
 
 
-def csv_quarantine(spark, tables_dir):
-    """CSV records whose field count differs from their file's header."""
+def csv_quarantine(spark, tables_dir, quarantine_table=None, loaded_table=None):
+    """CSV records whose field count differs from their file's header.
+
+    They are kept in ``quarantine_table`` and all other records are loaded
+    into ``loaded_table``; both are replaced, and new ones by default.
+    """
     ship_to_executors(spark)
-    return csv_checks.bad_records(read_source(spark, tables_dir, "csv_files"))
+    files = read_source(spark, tables_dir, "csv_files")
+    quarantine_table = quarantine_table or fresh_table_name("csv_quarantine")
+    write_table(csv_checks.bad_records(files), quarantine_table, mode="overwrite")
+    write_table(csv_checks.good_records(files), loaded_table or fresh_table_name("csv_records"), mode="overwrite")
+    return spark.table(quarantine_table)
 
 
 def csv_inventory(spark, tables_dir):

@@ -36,14 +36,14 @@ def bad_records(files: DataFrame, delimiters: Mapping[str, str] | None = None) -
     record as written without its line ending.  Well-formed records, even
     with empty fields, are not returned.
     """
-    recs = _split(files, delimiters)
-    expected = headers(recs).select("file_path", F.size("header").alias("expected"))
-    data = recs.where(F.col("record_no") > 0).select(
-        "file_path", "record_no", F.size("fields").alias("fields"), "raw"
-    )
-    return data.join(expected, "file_path").where(F.col("fields") != F.col("expected")).select(
-        "file_path", "record_no", "fields", "expected", "raw"
-    )
+    data = _split(files, delimiters).where((F.col("record_no") > 0) & (F.size("fields") != F.col("width")))
+    return data.select("file_path", "record_no", F.size("fields").alias("fields"), F.col("width").alias("expected"), "raw")
+
+
+def good_records(files: DataFrame, delimiters: Mapping[str, str] | None = None) -> DataFrame:
+    """Data records with as many fields as their file's header: (file_path, record_no, fields)."""
+    data = _split(files, delimiters).where((F.col("record_no") > 0) & (F.size("fields") == F.col("width")))
+    return data.select("file_path", "record_no", "fields")
 
 
 def file_inventory(files: DataFrame, delimiters: Mapping[str, str] | None = None) -> DataFrame:
@@ -56,11 +56,10 @@ def file_inventory(files: DataFrame, delimiters: Mapping[str, str] | None = None
     h = headers(recs).select("file_path", _clean_header().alias("header"))
     counts = (
         recs.where(F.col("record_no") > 0)
-        .join(h.select("file_path", F.size("header").alias("n")), "file_path")
         .groupBy("file_path")
         .agg(
             F.count(F.lit(1)).alias("records"),
-            F.count(F.when(F.size("fields") != F.col("n"), 1)).alias("bad_records"),
+            F.count(F.when(F.size("fields") != F.col("width"), 1)).alias("bad_records"),
         )
     )
     first_nl = F.instr(F.col("content"), "\n")
