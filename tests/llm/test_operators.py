@@ -195,6 +195,27 @@ def test_unigram_scores_are_exact(make_docs, monkeypatch):
         assert row.score < 0
 
 
+@pytest.mark.parametrize("bits", [1 << 15, 1 << 28])
+def test_rare_pairs_count_whatever_the_filter_holds(make_docs, monkeypatch, bits):
+    monkeypatch.setattr(lm_scores, "MAX_FILTER_BITS", bits)
+    rnd = random.Random(12)
+    texts = {i: words_from(rnd, 10**6, 60) for i in range(100) if i % 5 != 1}
+    texts |= {i: texts[i - 1][:30] + words_from(rnd, 10**6, 5) for i in range(1, 100, 5)}
+    tokens = {i: [None, *words, None] for i, words in texts.items()}
+    train = [words for i, words in tokens.items() if i % 5 != 1]
+    ones = collections.Counter(word for words in train for word in words[1:])
+    twos = collections.Counter(pair for words in train for pair in zip(words, words[1:]))
+    size = ones.total() + 0.5 * (len(ones) + 1)
+    docs = make_docs([(i, " ".join(words)) for i, words in texts.items()])
+    for row in lm_scores.scored_documents(docs, "id % 5 = 1").collect():
+        expected = sum(
+            math.log10(0.7 * twos[a, b] / max(ones[a], 1) + 0.3 * (ones[b] + 0.5) / size)
+            for a, b in zip(tokens[row.id], tokens[row.id][1:])
+        )
+        # The filter rounds counts; a pair left out would cost over two units.
+        assert abs(row.score - expected) < 1.5
+
+
 def test_repeated_words_match_brute_force(make_docs):
     rnd = random.Random(7)
     texts = [" ".join(words_from(rnd, 3, rnd.randrange(90))) for _ in range(40)] + ["a a a a", "#1\n#1\n\n#1 |"]

@@ -4,9 +4,10 @@ Words and pairs of words are counted over all training documents.  Counts are
 rounded down to powers of two, and an n-gram whose count has level q is put
 into a Bloom filter together with each of 1 to q.  The filter is broadcast; a
 worker finds a count again by asking for level after level until one is
-missing.  The filter grows with the n-grams up to a fixed size, beyond which
-the rarest pairs are left out.  Exact word counts, which a plain unigram score
-needs, are broadcast for the frequent words and joined for all others.
+missing.  The filter has a largest size and holds the frequent n-grams; the
+counts of all others, pairs seen once included, are joined.  Exact word counts,
+which a plain unigram score needs, are broadcast for the frequent words and
+joined for all others.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ PROBES = 2
 FREQUENT_WORDS = 400_000
 HELD_GRAMS = 4_000_000
 PAIR_WEIGHT = 0.7
+ASKED = ["pair", "word", "n_word", "before", "n_before"]
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,12 +93,16 @@ def _segments(grams: np.ndarray) -> np.ndarray:
     return grams >> np.uint64(64 - SEGMENTS.bit_length() + 1)
 
 
-def count_filter(counts: DataFrame) -> np.ndarray:
-    """The Bloom filter as bytes: equal segments, each built by one task."""
+def count_filter(counts: DataFrame) -> tuple[np.ndarray, int]:
+    """The Bloom filter as bytes, and the lowest level of the words in it.
+
+    Pairs are in it from one level higher on.  It has equal segments, each
+    built by one task.
+    """
     level = (F.floor(F.log2("n")) + 1).cast("int")
     by_level = counts.groupBy("words", level.alias("level")).agg(F.count(F.lit(1)).alias("grams")).collect()
     least = 1
-    entries = lambda: sum(row.grams * row.level for row in by_level if row.words == 1 or row.level > least)
+    entries = lambda: sum(row.grams * row.level for row in by_level if row.level >= least + row.words - 1)
     while entries() * BITS_PER_ENTRY > MAX_FILTER_BITS and least < 64:
         least += 1
     bits = min(MAX_FILTER_BITS, max(1 << 20, 1 << int(entries() * BITS_PER_ENTRY).bit_length()))
@@ -120,15 +126,20 @@ def count_filter(counts: DataFrame) -> np.ndarray:
 
     segment = F.shiftrightunsigned("gram", 64 - SEGMENTS.bit_length() + 1).cast("int")
     entering = counts.select(segment.alias("segment"), "gram", level.alias("level"), "words")
-    entering = entering.where((F.col("words") == 1) | (F.col("level") > least)).drop("words").repartition("segment")
+    entering = entering.where(F.col("level") >= least + F.col("words") - 1).drop("words").repartition("segment")
     whole = np.zeros(bits // 8, np.uint8)
     for row in entering.mapInArrow(run, "segment int, field binary").toLocalIterator():
         whole[row.segment * segment_bits // 8:][: segment_bits // 8] = np.frombuffer(row.field, np.uint8)
-    return whole
+    return whole, least
 
 
-def probed_counts(field: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """Counts by asking for level after level; 0 where the first is missing."""
+def probed_counts(field: np.ndarray, grams: np.ndarray, lowest: int, trained: np.ndarray) -> np.ndarray:
+    """Counts by asking for level after level; NaN where the filter cannot tell.
+
+    The filter holds n-grams from level ``lowest`` on.  One that it lacks was
+    never seen if that is the first level, and once if it is the second and
+    the n-gram is from a text that was ``trained`` on.
+    """
     segment_bits = np.uint64(len(field) * 8 // SEGMENTS)
     levels, alive, level = np.zeros(len(grams), np.int64), np.arange(len(grams)), 1
     while len(alive) and level < 64:
@@ -140,7 +151,22 @@ def probed_counts(field: np.ndarray, grams: np.ndarray) -> np.ndarray:
         alive = alive[found]
         levels[alive] = level
         level += 1
-    return np.where(levels > 0, 1.4 * 2.0 ** (levels - 1), 0.0)
+    lacking = np.where(trained, 1.0, np.nan) if lowest == 2 else 0.0 if lowest == 1 else np.nan
+    return np.where(levels < lowest, lacking, np.where(levels > 1, 1.4 * 2.0 ** (levels - 1), 1.0))
+
+
+def _joined_chances(tokens: DataFrame, counts: DataFrame, least: int, base_size: float) -> DataFrame:
+    """``row`` and ``chance`` of the tokens whose counts the filter cannot tell."""
+    rare = counts.where(F.col("n") < F.pow(F.lit(2.0), F.lit(least) + F.col("words") - 2))
+    pairs = rare.where("words = 2").select(F.col("gram").alias("pair"), F.col("n").alias("both"))
+    tokens = tokens.join(pairs, "pair", "left")
+    if least > 1:
+        for word in ("word", "before"):
+            ones = rare.where("words = 1").select(F.col("gram").alias(word), F.col("n").alias("found"))
+            tokens = tokens.join(ones, word, "left").withColumn(f"n_{word}", F.coalesce(f"n_{word}", "found", F.lit(0.0))).drop("found")
+    after = F.least(F.coalesce("both", F.lit(0)), "n_before") / F.greatest("n_before", F.lit(1.0))
+    alone = F.least((F.col("n_word") + 0.5) / base_size, F.lit(1.0))
+    return tokens.select("row", (PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * alone).alias("chance"))
 
 
 def scored_documents(docs: DataFrame, held_out: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -156,7 +182,7 @@ def scored_documents(docs: DataFrame, held_out: str, id_column: str = "doc_id",
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     docs = docs.withColumn("held_out", F.coalesce(F.expr(held_out), F.lit(False)))
     path = fresh_path(spark, "gram-counts")
-    gram_counts(docs.where("NOT held_out").select("text")).where("words = 1 OR n > 1").write.parquet(path)
+    gram_counts(docs.where("NOT held_out").select("text")).write.parquet(path)
     counts = spark.read.parquet(path)
     words = counts.where("words = 1").select("gram", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
@@ -173,7 +199,8 @@ def scored_documents(docs: DataFrame, held_out: str, id_column: str = "doc_id",
     table = frequent.toArrow()
     order = np.argsort(table["gram"].to_numpy().view(np.uint64))
     known = (table["gram"].to_numpy().view(np.uint64)[order], table["n"].to_numpy()[order])
-    shared = spark.sparkContext.broadcast((count_filter(counts), *known))
+    filled, lowest = count_filter(counts)
+    shared = spark.sparkContext.broadcast((filled, *known))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         field, keys, numbers = shared.value
@@ -185,34 +212,55 @@ def scored_documents(docs: DataFrame, held_out: str, id_column: str = "doc_id",
                 there = keys[at] == distinct_tokens if len(keys) else np.zeros(len(distinct_tokens), bool)
                 exact = np.where(there, numbers[at], 0) if len(keys) else np.zeros(len(distinct_tokens))
                 base = np.where(there, np.log10((exact + 0.5) / base_size), 0.0)[back]
-                ones = probed_counts(field, distinct_tokens)
-                alone = (ones + 0.5) / base_size
+                trained = np.repeat(~part.column(2).to_numpy(zero_copy_only=False), np.diff(bounds))
+                in_training = np.zeros(len(distinct_tokens), bool)
+                in_training[back[trained]] = True
+                ones = probed_counts(field, distinct_tokens, lowest, in_training)
                 before = np.concatenate([[END], tokens[:-1]]).astype(np.uint64)
-                context = ones[np.searchsorted(distinct_tokens, before)]
-                both = np.minimum(probed_counts(field, _pairs(tokens)), context)
-                chance = PAIR_WEIGHT * both / np.maximum(context, 1) + (1 - PAIR_WEIGHT) * np.minimum(alone[back], 1)
+                word, context = ones[back], ones[np.searchsorted(distinct_tokens, before)]
+                pairs = _pairs(tokens)
+                both = np.minimum(probed_counts(field, pairs, lowest + 1, trained), context)
+                both = np.where((word == 0) | (context == 0), 0.0, both)
+                alone = np.minimum((word + 0.5) / base_size, 1)
+                chance = PAIR_WEIGHT * both / np.maximum(context, 1) + (1 - PAIR_WEIGHT) * alone
+                unsure = np.isnan(chance)
+                asked = [pairs[unsure].view(np.int64)]
+                for grams, numbers_known in ((tokens, word), (before, context)):
+                    # Where the count is known, the key only spreads the rows over the join.
+                    sure = ~np.isnan(numbers_known[unsure])
+                    asked.append(np.where(sure, ~pairs[unsure], grams[unsure]).view(np.int64))
+                    asked.append(pa.array(numbers_known[unsure], mask=~sure))
+                asked = pa.StructArray.from_arrays(list(map(pa.array, asked)), ASKED)
                 rest = ~there[back]
                 rare = tokens[rest].view(np.int64)
                 starts = bounds[:-1]
-                lists = np.concatenate([[0], np.cumsum(np.add.reduceat(rest.astype(np.int64), starts))])
+                lists, asked_lists = (
+                    pa.array(np.concatenate([[0], np.cumsum(np.add.reduceat(chosen.astype(np.int64), starts))]), pa.int32())
+                    for chosen in (rest, unsure)
+                )
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), part.column(2), pa.array(np.diff(bounds)),
                     pa.array(np.add.reduceat(there[back].astype(np.int64), starts)),
                     pa.array(np.add.reduceat(base, starts)),
-                    pa.array(np.add.reduceat(np.log10(chance), starts)),
-                    pa.ListArray.from_arrays(pa.array(lists, pa.int32()), pa.array(rare)),
-                ], ["id", "held_out", "n_tokens", "found", "part", "score", "rare"])
+                    pa.array(np.add.reduceat(np.log10(np.where(unsure, 1, chance)), starts)),
+                    pa.ListArray.from_arrays(lists, pa.array(rare)), pa.ListArray.from_arrays(asked_lists, asked),
+                ], ["id", "held_out", "n_tokens", "found", "part", "score", "rare", "asked"])
 
     kind = docs.schema["id"].dataType.simpleString()
     fields = "held_out boolean, n_tokens bigint, found bigint, part double, score double, rare array<bigint>"
+    fields += ", asked array<struct<pair: bigint, word: bigint, n_word: double, before: bigint, n_before: double>>"
     rows = docs.select("id", "text", "held_out").mapInArrow(run, f"id {kind}, {fields}")
     rows = checkpointed(rows.withColumn("row", F.monotonically_increasing_id()))
     rare = rows.select("row", F.explode("rare").alias("gram")).join(words, "gram", "left")
-    rest = rare.groupBy("row").agg(
-        F.count("n").alias("more"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / base_size)).alias("rest")
-    )
+    rare = rare.select("row", F.col("n").isNotNull().cast("int").alias("more"), F.log10(
+        (F.coalesce("n", F.lit(0)) + 0.5) / base_size
+    ).alias("rest"), F.lit(0.0).alias("joined"))
+    asked = _joined_chances(rows.select("row", F.inline("asked")), counts, lowest, base_size)
+    asked = asked.select("row", F.lit(0).alias("more"), F.lit(0.0).alias("rest"), F.log10("chance").alias("joined"))
+    rest = rare.unionAll(asked).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("more", "rest", "joined")])
     return rows.join(rest, "row", "left").select(
         "id", "held_out", "n_tokens", (F.col("found") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("part") + F.coalesce("rest", F.lit(0.0))).alias("base_score"), "score",
+        (F.col("part") + F.coalesce("rest", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("joined", F.lit(0.0))).alias("score"),
     )
