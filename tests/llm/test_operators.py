@@ -153,6 +153,20 @@ def test_both_copies_within_a_later_text_are_found(make_docs, find):
     assert [texts[1].encode()[row.start:row.end].decode() for row in found] == [passage] * 2
 
 
+def test_a_nearer_text_with_a_shorter_agreement_hides_no_passage(make_docs):
+    rnd = random.Random(13)
+    fresh = lambda n: words_from(rnd, 10**6, n)
+    texts, passages = {}, {}
+    for i in range(0, 60, 3):
+        passage = fresh(40 + i // 6)
+        texts[i] = " ".join(fresh(20) + passage + fresh(20))
+        texts[i + 1] = " ".join(fresh(20) + passage[:39] + fresh(20) + passage[-39:] + fresh(20))
+        texts[i + 2] = " ".join(fresh(20) + passage + fresh(20))
+        passages[i + 2] = (i, " ".join(passage))
+    found = suffix_dedup.repeated_passages(make_docs(list(texts.items()))).collect()
+    assert {row.id: (row.first_id, texts[row.id][row.start:row.end]) for row in found} == passages
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_sorted_suffixes_meet_the_text_before(spark, partitions):
     rnd = random.Random(10)

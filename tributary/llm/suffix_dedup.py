@@ -3,10 +3,12 @@
 Only suffixes that begin at minimisers are kept: a position whose next words
 have the smallest hash in some window of positions.  The choice depends on the
 words alone, so every copy of a long passage has suffixes at the same places.
-Suffixes are sorted by the hashes of their next blocks of words, and those
-that agree with their neighbour in all blocks are matches.  Matches of the
-same two texts at the same distance are one, and are extended word by word
-to the left and right on the texts themselves.
+Where two texts agree in the next words of such a suffix, every span around it
+that is as long as the shortest passage is hashed.  These spans are sorted, and
+those that equal their neighbour are matches; a shorter agreement with a nearer
+text so never hides a whole passage of another.  Matches of the same two texts
+at the same distance are one, and are extended word by word to the left and
+right on the texts themselves.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ BLOCK = 8
 BLOCKS = 3
 WINDOW = 16
 MIN_WORDS = 40
-KEYS = [f"block{i}" for i in range(BLOCKS)]
+KEYS = ["block0"]
 
 
 def minimisers(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -44,13 +46,24 @@ def minimisers(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def _suffixes(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Row, word position and the hashes of the next blocks of each kept suffix."""
+    """Row, word position and the hash of the next words of each kept suffix."""
     words = hashed_words(texts)
     at = minimisers(words.hashes, words.rows)
     at = at[at + BLOCK * BLOCKS <= words.bounds[words.rows[at] + 1]]
-    sums = rolling_sums(words.hashes)
-    blocks = [span_hashes(sums, at + BLOCK * i, at + BLOCK * (i + 1)).view(np.int64) for i in range(BLOCKS)]
-    return words.rows[at], at - words.bounds[words.rows[at]], *blocks
+    hashes = span_hashes(rolling_sums(words.hashes), at, at + BLOCK * BLOCKS)
+    return words.rows[at], at - words.bounds[words.rows[at]], hashes.view(np.int64)
+
+
+def _spans_around(texts: pa.Array, places: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """Row, word position and hash of each span of ``MIN_WORDS`` words that can hold one of the suffixes."""
+    words = hashed_words(texts)
+    rows = pc.list_parent_indices(places).to_numpy()
+    at = words.bounds[rows] + places.flatten().to_numpy()
+    starts = (at[:, None] - np.arange(WINDOW)).ravel()
+    rows = np.repeat(rows, WINDOW)
+    starts = np.unique(starts[(starts >= words.bounds[rows]) & (starts + MIN_WORDS <= words.bounds[rows + 1])])
+    hashes = span_hashes(rolling_sums(words.hashes), starts, starts + MIN_WORDS)
+    return words.rows[starts], starts - words.bounds[words.rows[starts]], hashes.view(np.int64)
 
 
 def _extended(rows: pa.RecordBatch) -> Iterator[tuple[int, int, int]]:
@@ -142,11 +155,21 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         for batch in batches:
             for part in in_bounded_slices(batch, 1):
                 rows, *columns = _suffixes(part.column(1))
-                ids = part.column(0).take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], ["id", "at", *KEYS])
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), *map(pa.array, columns)], ["id", "at", *KEYS])
 
-    sparse = docs.mapInArrow(suffixes, f"id {kind}, at bigint, " + ", ".join(f"{key} bigint" for key in KEYS))
-    matches = _neighbours(sparse).groupBy("id", "other_id", (F.col("at") - F.col("other_at")).alias("shift"))
+    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in in_bounded_slices(batch, 1):
+                rows, *columns = _spans_around(part.column(1), part.column(2))
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), *map(pa.array, columns)], ["id", "at", *KEYS])
+
+    schema = f"id {kind}, at bigint, block0 bigint"
+    sparse = checkpointed(docs.mapInArrow(suffixes, schema))
+    shared = sparse.groupBy(*KEYS).agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    # Written first, so that the join can split a passage that very many texts hold.
+    places = sparse.join(checkpointed(shared.select(*KEYS)), KEYS).groupBy("id").agg(F.collect_list("at").alias("places"))
+    whole = checkpointed(docs.join(places, "id").select("id", "text", "places").mapInArrow(spans, schema))
+    matches = _neighbours(whole).groupBy("id", "other_id", (F.col("at") - F.col("other_at")).alias("shift"))
     matches = matches.agg(F.min("at").alias("first"), F.max("at").alias("last"))
     pairs = checkpointed(matches.groupBy("id", "other_id").agg(F.collect_list(F.struct("first", "last", "shift")).alias("matches")))
 
