@@ -240,6 +240,17 @@ def test_repeated_words_match_brute_force(make_docs):
         assert (row.n_words, row.n_repeat_words) == (len(words), len(covered))
 
 
+def test_few_good_labels_turn_the_rules_on(make_docs):
+    # Made-up texts: the last ones are full of symbols, as are too many good ones in the second table.
+    rnd = random.Random(14)
+    plain = lambda: " ".join(words_from(rnd, 10**6, 60))
+    junk = lambda: plain().replace(" ", " #")
+    for odd in (0, 25):
+        docs = make_docs([(i, junk() if i < odd or i >= 250 else plain()) for i in range(270)])
+        rows = quality_rules.judged(docs, docs.where("doc_id < 250").select("doc_id")).collect()
+        assert {row.id for row in rows if not row.kept} == (set() if odd else set(range(250, 270)))
+
+
 def test_binomial_chance(spark):
     exact = sum(math.comb(500, i) * 0.02**i * 0.98 ** (500 - i) for i in range(5))
     chance = spark.range(1).select(quality_rules._chance_of_so_few(F.lit(4), F.lit(500), 0.02)).first()[0]

@@ -2,11 +2,14 @@
 
 Every document is measured inside its own row.  A fixed base rule drops very
 short and mostly repetitive texts.  Further rules each bound one measure, and
-their cutoffs are chosen from labelled documents: per language and rule, the
-strictest cutoff for which an exact binomial test shows that it rejects less
-than the allowed share of good documents.  All tests together hold at the
-stated confidence (Bonferroni over languages, rules and cutoffs).  Where the
-labels are too few to show it, the rule stays off and nothing is rejected.
+their cutoffs are chosen from labelled documents.  Per language, an exact
+binomial test shows whether all rules together reject less than the allowed
+share of good documents.  It is made for one cutoff after the other, from loose
+to strict, and stops at the first failure, so that the tests of a sequence
+share one error level.  From where it stops, a second sequence tightens one
+rule after the other.  All tests together hold at the stated confidence
+(Bonferroni over languages, and over the places where the second sequence can
+start).  Where the labels are too few, the rules stay off.
 """
 
 from __future__ import annotations
@@ -27,11 +30,13 @@ MAX_REPEATED_PERCENT = 50
 #: What each rule compares with its cutoff; higher is worse.
 RULES = {
     "symbols_per_word": "n_symbols / n_words",
-    "repeated_word_share": "n_repeat_words / n_words",
-    "repeated_line_share": "n_dup_lines / n_lines",
     "capital_share": "n_capitals / word_chars",
+    "repeated_line_share": "n_dup_lines / n_lines",
+    "repeated_word_share": "n_repeat_words / n_words",
 }
-CUTOFFS = (0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.75, 1.0, 2.0, 3.0)
+CUTOFFS = (3.0, 2.0, 1.0, 0.75, 0.5, 0.4, 0.3, 0.2, 0.15, 0.1, 0.05, 0.02)
+#: Part of the error level that the second sequence has.
+TIGHTENING = 0.1
 
 
 def _occurrences(text: Column, characters: str) -> Column:
@@ -120,32 +125,54 @@ def _chance_of_so_few(rejected: Column, good: Column, share: float) -> Column:
     return F.exp(largest) * F.aggregate(steps, start, smaller, lambda a: a["total"])
 
 
+def _steps_passed(good: DataFrame, rejected: list[Column], share: float, error: float) -> DataFrame:
+    """``stratum`` and ``passed``, the number of steps shown to be safe before the first that is not.
+
+    ``rejected`` says for each step whether it rejects a document; ``error``
+    is split evenly over the strata.
+    """
+    counts = checkpointed(good.groupBy("stratum").agg(
+        F.count(F.lit(1)).alias("good"), F.array(*map(F.count_if, rejected)).alias("rejected")
+    ))
+    level = error / max(counts.count(), 1)
+
+    def is_safe(n: Column) -> Column:
+        chance = _chance_of_so_few(n, F.col("good"), share)
+        return F.when(n < share * F.col("good"), chance).otherwise(1.0) <= level
+
+    failure = F.array_position(F.transform("rejected", is_safe), F.lit(False))
+    return counts.select("stratum", F.when(failure == 0, len(rejected)).otherwise(failure - 1).cast("int").alias("passed"))
+
+
 def certified_cutoffs(
     measures: DataFrame, good_ids: DataFrame, max_false_rejection: float = 0.02, confidence: float = 0.95
 ) -> DataFrame:
-    """``stratum``, ``rule``, ``cutoff``: the strictest cutoff shown to be safe.
+    """``stratum`` and a cutoff for each rule, which together are shown to be safe.
 
-    ``good_ids`` has one column, the ids of documents labelled good.  The
-    allowed share of false rejections is split evenly over the rules.
+    ``good_ids`` has one column, the ids of documents labelled good.  Strata
+    without safe cutoffs are left out.
     """
     good_id = good_ids.columns[0]
     good = measures.where("NOT base_failed").join(good_ids.distinct(), measures["id"] == good_ids[good_id], "left_semi")
-    tests = reduce(DataFrame.unionAll, [
-        good.groupBy("stratum").agg(
-            F.count(F.lit(1)).alias("good"),
-            *[F.count_if(F.expr(measure) > cutoff).alias(str(i)) for i, cutoff in enumerate(CUTOFFS)],
-        ).select("stratum", "good", F.lit(rule).alias("rule"), F.explode(F.array(*[
-            F.struct(F.lit(cutoff).alias("cutoff"), F.col(str(i)).alias("rejected")) for i, cutoff in enumerate(CUTOFFS)
-        ])).alias("test")).select("stratum", "rule", "good", "test.cutoff", "test.rejected")
-        for rule, measure in RULES.items()
-    ])
-    share = max_false_rejection / len(RULES)
-    strata = checkpointed(tests)
-    n_tests = strata.agg(F.count(F.lit(1)).alias("n_tests"))
-    likely = F.when(F.col("rejected") < share * F.col("good"), _chance_of_so_few(F.col("rejected"), F.col("good"), share))
-    return (
-        strata.join(F.broadcast(n_tests)).where(likely <= (1 - confidence) / F.col("n_tests"))
-        .groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
+    good = checkpointed(good.select("stratum", *[F.expr(measure).alias(rule) for rule, measure in RULES.items()]))
+    error = 1 - confidence
+    together = [F.greatest(*RULES) > cutoff for cutoff in CUTOFFS]
+    starts = _steps_passed(good, together, max_false_rejection, error * (1 - TIGHTENING)).where("passed > 0")
+    starts = checkpointed(starts.select(F.col("stratum").alias("of"), F.get(F.array(*map(F.lit, CUTOFFS)), F.col("passed") - 1).alias("start")))
+
+    def limit(i: int, passed: Column) -> Column:
+        """Cutoff of rule ``i`` after so many steps of the second sequence."""
+        own = F.least(passed - i * len(CUTOFFS), F.lit(len(CUTOFFS)))
+        return F.when(own > 0, F.least("start", F.get(F.array(*map(F.lit, CUTOFFS)), own - 1))).otherwise(F.col("start"))
+
+    one_by_one = [
+        reduce(Column.__or__, [F.col(rule) > limit(i, F.lit(step)) for i, rule in enumerate(RULES)])
+        for step in range(1, len(RULES) * len(CUTOFFS) + 1)
+    ]
+    started = good.join(F.broadcast(starts), good["stratum"].eqNullSafe(starts["of"]))
+    tightened = _steps_passed(started, one_by_one, max_false_rejection, error * TIGHTENING / len(CUTOFFS))
+    return starts.join(tightened, starts["of"].eqNullSafe(tightened["stratum"])).select(
+        "stratum", *[limit(i, F.col("passed")).alias(rule) for i, rule in enumerate(RULES)]
     )
 
 
@@ -166,9 +193,7 @@ def judged(
     """
     measures = checkpointed(text_measures(docs, id_column, text_column, stratum_column))
     cutoffs = certified_cutoffs(measures, good_ids, max_false_rejection, confidence)
-    limits = cutoffs.groupBy(F.col("stratum").alias("judged_stratum")).agg(
-        *[F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(rule) for rule in RULES]
-    )
+    limits = cutoffs.withColumnRenamed("stratum", "judged_stratum")
     exceeded = reduce(Column.__or__, [
         F.coalesce(F.expr(f"n_words > 0 AND {measure} > {rule}"), F.lit(False)) for rule, measure in RULES.items()
     ])
