@@ -143,6 +143,17 @@ def test_planted_passages_are_found_and_clean_texts_left_alone(make_docs, find):
     assert all(texts[row.id].encode()[row.start:row.end].decode() == passage for row in found)
 
 
+@pytest.mark.parametrize("different", [1, 5, 10**6])
+def test_passages_without_sentence_ends_are_found(make_docs, different):
+    rnd = random.Random(15)
+    texts = []
+    for i in range(60):
+        own = [f"p{i}x{rnd.randrange(different)}" for _ in range(50)]
+        texts += [" ".join(words_from(rnd, 10**6, rnd.randrange(5, 60)) + own + words_from(rnd, 10**6, 30)) for _ in range(2)]
+    found = sentence_spans.repeated_spans(make_docs(list(enumerate(texts)))).collect()
+    assert {(row.id, row.first_id) for row in found if row.id != row.first_id} >= {(i, i - 1) for i in range(1, 120, 2)}
+
+
 @pytest.mark.parametrize("find", [sentence_spans.repeated_spans, suffix_dedup.repeated_passages])
 def test_both_copies_within_a_later_text_are_found(make_docs, find):
     rnd = random.Random(9)

@@ -1,8 +1,11 @@
 """Passages that repeat across documents, found by runs of sentences.
 
 Every run of consecutive sentences is hashed, from each sentence on, and equal
-runs meet in one grouping of the whole corpus.  The first occurrence stays;
-sentences that any other occurrence covers are to be removed.
+runs meet in one grouping of the whole corpus.  Long sentences are also cut into
+parts at words that their neighbours alone decide on, so that every repeated
+passage of 50 words holds a run, however long its sentences are.  The first
+occurrence stays; sentences and parts that any other occurrence covers are to be
+removed.
 """
 
 from __future__ import annotations
@@ -15,18 +18,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.deploy import ship_to_executors
-from tributary.llm.words import hashed_words, in_bounded_slices, mixed, rolling_sums, span_hashes, text_bytes
+from tributary.llm.words import Words, hashed_words, in_bounded_slices, rolling_sums, span_hashes, text_bytes
 from tributary.workspace import checkpointed
 
 MIN_SENTENCES = 2
 MIN_WORDS = 20
+#: Every so many words hold an end of a sentence or part.  Three times this and
+#: ``MIN_WORDS`` stay within 50 words, so that copies have an equal run there.
+PART_WORDS = 10
+
+
+def _part_ends(hashes: np.ndarray, closes: np.ndarray) -> np.ndarray:
+    """``closes``, and the word with the smallest hash in each window that has no end."""
+    closes = closes.copy()
+    if len(hashes) >= PART_WORDS:
+        windows = np.lib.stride_tricks.sliding_window_view(hashes, PART_WORDS)
+        sums = np.concatenate([[0], np.cumsum(closes)])
+        without = np.flatnonzero(sums[PART_WORDS:] == sums[:-PART_WORDS])
+        closes[without + windows[without].argmin(axis=1)] = True
+    return closes
+
+
+def _whole_runs(words: Words, closes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of the shortest run from each sentence on that lies in one text."""
+    ends = np.flatnonzero(closes) + 1
+    starts = np.concatenate([[0], ends[:-1]])
+    last = np.arange(len(starts)) + MIN_SENTENCES - 1
+    last = np.maximum(last, np.searchsorted(ends, starts + MIN_WORDS))
+    inside = last < len(ends)
+    starts, stops = starts[inside], ends[last[inside]]
+    inside = words.rows[starts] == words.rows[stops - 1]
+    return starts[inside], stops[inside]
 
 
 def _runs(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """Row, first byte, end byte, word count and hash of the run from each sentence on.
 
     A sentence ends with a word that ends in ``.``, ``!`` or ``?``, with a line
-    or with the text.  A run is the shortest with enough sentences and words.
+    or with the text.  A run is the shortest with enough sentences and words;
+    there are runs of whole sentences, and runs of sentences and their parts.
     """
     words = hashed_words(texts)
     data, offsets = text_bytes(texts)
@@ -37,14 +67,8 @@ def _runs(texts: pa.Array) -> tuple[np.ndarray, ...]:
     closes = np.isin(data[words.ends - 1], np.frombuffer(b".!?", np.uint8))
     closes[:-1] |= breaks[words.starts[1:]] > breaks[words.ends[:-1]]
     closes[words.bounds[1:][np.diff(words.bounds) > 0] - 1] = True
-    ends = np.flatnonzero(closes) + 1
-    starts = np.concatenate([[0], ends[:-1]])
-    last = np.arange(len(starts)) + MIN_SENTENCES - 1
-    last = np.maximum(last, np.searchsorted(ends, starts + MIN_WORDS))
-    inside = last < len(ends)
-    starts, last = starts[inside], last[inside]
-    inside = words.rows[starts] == words.rows[ends[last] - 1]
-    starts, stops = starts[inside], ends[last[inside]]
+    found = [_whole_runs(words, closed) for closed in (closes, _part_ends(words.hashes, closes))]
+    starts, stops = np.unique(np.concatenate(found, axis=1), axis=1)
     rows = words.rows[starts]
     hashes = span_hashes(rolling_sums(words.hashes), starts, stops)
     return rows, words.starts[starts] - offsets[rows], words.ends[stops - 1] - offsets[rows], stops - starts, hashes.view(np.int64)
