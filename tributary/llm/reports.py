@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm import (
-    byte_bpe, exact_dedup, lm_scores, ngram_join, quality_rules, sentence_spans, source_mix, suffix_dedup, token_counts,
-    toxicity,
+    byte_bpe, exact_dedup, fill_in_middle, lm_scores, ngram_join, piece_bpe, quality_rules, sentence_spans, source_mix,
+    suffix_dedup, token_counts, toxicity, vector_codes,
 )
 
 
@@ -82,3 +82,21 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     scores = toxicity.toxicity_scores(_documents(spark, folder), labels, "crc32(cast(id AS string)) % 4 = 2")
     return scores.withColumn("predicted", (F.col("score") >= 0.3).cast("int")).withColumnRenamed("id", "doc_id")
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's ids in the piece model and of what they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_bpe.round_trip_digests(_documents(spark, folder), model).withColumnRenamed("id", "doc_id")
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every vector in ``embeddings.parquet``, with what the codes lose."""
+    coded, codebooks = vector_codes.compressed_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    digest = F.lit(vector_codes.codebook_digest(codebooks))
+    return coded.withColumn("codebooks_sha256", digest).withColumnRenamed("id", "vec_id")
+
+
+def fill_in_middle_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for fill-in-middle training, and digests of both ways."""
+    return fill_in_middle.transformation_digests(_documents(spark, folder)).withColumnRenamed("id", "doc_id")
