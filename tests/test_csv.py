@@ -54,13 +54,17 @@ def test_directory_scan_binds_by_position(spark):
     )
 
 
-def test_union_by_header_and_strict(spark):
+def test_union_by_header_and_strict(spark, tmp_path):
     ship_to_executors(spark)
     files = _files(spark, ["A,B\n1,2\n", "B,A,C\n3,4,5\n"])
     got = sorted(map(tuple, C.union_by_header_scan(files, ",").collect()), key=repr)
     assert got == sorted([("1", "2", None), ("4", "3", "5")], key=repr)
+    for name, text in (("f0.csv", "\ufeffA,B\r\n1,2"), ("f1.csv", "B,A\n3,4\n")):
+        (tmp_path / name).write_text(text)
+        if name == "f0.csv":
+            assert list(map(tuple, C.strict_header_scan(spark, str(tmp_path), ",", ["A", "B"]).collect())) == [("1", "2")]
     with pytest.raises(C.HeaderMismatch, match="f1.csv"):
-        C.strict_header_scan(files, ",", ["A", "B"])
+        C.strict_header_scan(spark, str(tmp_path), ",", ["A", "B"])
 
 
 def test_typed_scan_flags_bad_values(spark):

@@ -7,25 +7,40 @@ from conftest import data_dir
 from tributary import hub
 from tributary.deploy import ship_to_executors
 from tributary.operators import api_checks
-from tributary.sources import rest
+from tributary.sources import remote_csv, rest
 from tributary.workspace import fresh_table_name
 
 BASE = "https://api.example.test"
 
 
+def recorded(answers):
+    """An API with made-up answers by URL, given in turn; the last one repeats."""
+
+    class Recorded:  # defined here, so that tasks receive it whole
+        def get(self, url, params=None):
+            if url not in answers:
+                return 404, b""
+            found = answers[url]
+            if found == "end of recording":
+                raise rest.RunStopped
+            return found.pop(0) if len(found) > 1 else found[0]
+
+    return Recorded()
+
+
 def _page(total, done, nxt, records):
     body = {"totalSize": total, "done": done, "records": records}
     if nxt:
         body["nextRecordsUrl"] = nxt
-    return json.dumps(body)
+    return json.dumps(body).encode()
 
 
 def test_fetch_follows_links_retries_and_parses(spark):
     ship_to_executors(spark)
     # Made-up API answers: a 503 before the first page succeeds.
     recs = [{"Id": f"r{i}", "Amt": i if i % 2 else i + 0.5, "Addr": {"city": "X"}} for i in range(6)]
-    transport = rest.RecordedTransport({
-        f"{BASE}/q?x=1": [(503, "<html/>"), (200, _page(6, False, "/q/2", recs[:2]))],
+    transport = recorded({
+        f"{BASE}/q?x=1": [(503, b"<html/>"), (200, _page(6, False, "/q/2", recs[:2]))],
         f"{BASE}/q/2": [(200, _page(6, False, "/q/3", recs[2:4]))],
         f"{BASE}/q/3": [(200, _page(6, True, None, recs[4:]))],
     })
@@ -39,18 +54,51 @@ def test_fetch_follows_links_retries_and_parses(spark):
 
 
 def test_run_that_stops_early_keeps_its_records_and_is_reported(spark):
-    ship_to_executors(spark)
-    # Made-up API answers: the last page of the first run is gone.
-    transport = rest.RecordedTransport({
+    api = recorded({
         f"{BASE}/a": [(200, _page(4, False, "/a/2", [{"Id": "a1"}, {"Id": "a2"}]))],
+        f"{BASE}/a/2": "end of recording",
         f"{BASE}/b": [(200, _page(1, True, None, [{"Id": "b1"}]))],
+        f"{BASE}/c": [(200, _page(2, False, None, [{"Id": "c1"}]))],
+    })
+    runs = spark.createDataFrame([(run, f"{BASE}/{run}") for run in "abc"], "query_locator string, start_url string")
+    report = fresh_table_name("incomplete")
+    found = rest.query_records(runs, api, report, BASE, "Id string")
+    assert sorted(r.Id for r in found.collect()) == ["a1", "a2", "b1", "c1"]
+    reported = spark.table(report).select("query_locator", "pages", "records", "total_size").collect()
+    assert sorted(map(tuple, reported)) == [("a", 1, 2, 4), ("c", 1, 1, 2)]
+
+
+def test_a_page_that_is_gone_fails_the_load(spark):
+    api = recorded({f"{BASE}/a": [(200, _page(4, False, "/a/2", [{"Id": "a1"}]))]})
+    runs = spark.createDataFrame([("a", f"{BASE}/a")], "query_locator string, start_url string")
+    with pytest.raises(Exception, match="page 1 of run a failed with status 404"):
+        rest.fetch_paged_runs(runs, api, base_url=BASE).collect()
+
+
+def test_each_call_is_a_partition(spark):
+    requests = spark.createDataFrame([("/r", json.dumps({"n": i})) for i in range(11)], "endpoint string, params string")
+    bodies = rest.fetch_bodies(requests, recorded({f"{BASE}/r": [(503, b""), (200, b"[1]")]}), BASE)
+    assert bodies.rdd.getNumPartitions() == 11
+    assert [(r.http_status, r.body) for r in bodies.collect()] == [(200, "[1]")] * 11
+    assert rest.fetch_bodies(requests.limit(0), recorded({}), BASE).collect() == []
+
+
+def test_remote_files_load_and_rejected_ones_are_listed(spark):
+    site = recorded({
+        "u1": [(503, b""), (200, "\ufeffName,Note\r\n007,\"a, \"\"b\"\"\nc\"\r\n x ,\r\n".encode())],
+        "u2": [(200, b"Name,Note\nlast,line")],
+        "u3": [(200, b"PK\x03\x04zip")],
+        "u4": [(200, b"")],
     })
-    runs = spark.createDataFrame([("a", f"{BASE}/a"), ("b", f"{BASE}/b")], "query_locator string, start_url string")
-    fetched = rest.fetch_paged_runs(runs, transport, base_url=BASE, slices=2)
-    assert fetched.rdd.getNumPartitions() == 2
-    pages = fetched.checkpoint()
-    assert sorted(r.Id for r in rest.records_from_pages(pages).collect()) == ["a1", "a2", "b1"]
-    assert [r.query_locator for r in api_checks.incomplete_runs(pages).collect()] == ["a"]
+    files = spark.createDataFrame([(f"u{i}", i) for i in range(1, 5)], "url string, n int")
+    files = files.select("url", F.timestamp_seconds("n").alias("modified_at"))
+    rejected = fresh_table_name("rejected")
+    found = remote_csv.remote_csv_scan(files, site, rejected)
+    assert found.columns == ["Name", "Note"]
+    assert sorted(map(tuple, found.collect()), key=str) == [(" x ", None), ("007", 'a, "b"\nc'), ("last", "line")]
+    assert sorted((r.file_path, r.detected, r.size_bytes) for r in spark.table(rejected).collect()) == [("u3", "zip", 7), ("u4", "empty", 0)]
+    with pytest.raises(Exception, match="GET u9 failed with status 404"):
+        rest.download_files(files.limit(1).withColumn("url", F.lit("u9")), site)
 
 
 def test_failed_responses_are_quarantined(spark):
@@ -62,7 +110,7 @@ def test_failed_responses_are_quarantined(spark):
 
 def test_fetch_fails_without_secret(spark):
     ship_to_executors(spark)
-    transport = rest.RecordedTransport({f"{BASE}/q": [(500, "boom")]})
+    transport = recorded({f"{BASE}/q": [(500, b"boom")]})
     runs = spark.createDataFrame([("r", f"{BASE}/q")], "query_locator string, start_url string")
     with pytest.raises(Exception, match="status 500"):
         rest.fetch_paged_runs(runs, transport).collect()

@@ -46,6 +46,26 @@ def test_partitioned_and_dynamic(spark, invoices, tmp_path):
     assert back.count() == others + paid_na.count()
 
 
+def test_partitioned_writes_give_few_files_and_split_large_partitions(spark, tmp_path):
+    rows = spark.range(0, 400_000, 1, 40).select("id", F.when(F.col("id") % 10 == 0, F.col("id") % 7).otherwise(99).alias("part"))
+    files = lambda path: [f for f in spark.read.parquet(path).inputFiles() if "part=99" not in f]
+    write_parquet(rows, str(tmp_path / "few"), partition_cols="part")
+    assert len(files(str(tmp_path / "few"))) == 7
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "500k")
+    try:
+        write_parquet(rows, str(tmp_path / "split"), partition_cols="part")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    written = spark.read.parquet(str(tmp_path / "split"))
+    assert len(files(str(tmp_path / "split"))) <= 14 and len(written.inputFiles()) > 8
+    assert written.count() == 400_000
+
+
+def test_ignored_writes_count_only_what_they_write(spark, invoices, tmp_path):
+    counts = [ingest.to_parquet(invoices, str(tmp_path / "x"), "csv", "x", "ignore").row_count for _ in range(2)]
+    assert counts == [invoices.count(), 0]
+
+
 def test_tables(spark, invoices):
     t = fresh_table_name("t")
     write_table(invoices, t, "overwrite")

@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 from tributary.deploy import ship_to_executors
 from tributary.functions.metadata import add_ingestion_metadata
 from tributary.functions.naming import normalized_names
-from tributary.operators import api_checks, cdc, csv_checks, quality, records, remote_files
+from tributary.operators import (
+    api_checks, cdc, csv_checks, landing_drift, order_backlog, quality, records, remote_files,
+)
+from tributary.plans import evolving
 from tributary.plans import requests as job_requests
+from tributary.schemas import ACCOUNT_RECORD
 from tributary.sinks.tables import write_table
 from tributary.sources import rest
 from tributary.tables import read_source
-from tributary.workspace import fresh_path, fresh_table_name
+from tributary.workspace import checkpointed, fresh_path, fresh_table_name
 
 RAW_TABLES = (
     "cdc_landing", "erp_invoices", "csv_files", "shared_files", "crm_pages",
@@ -169,6 +173,24 @@ def invoice_order_links(spark, tables_dir):
     return quality.invoice_order_links(read_source(spark, tables_dir, "erp_invoices"), _log(spark, tables_dir))
 
 
+def order_status_by_day(spark, tables_dir):
+    """Orders in each status at the end of every day, from the change log."""
+    return order_backlog.daily_status_counts(_log(spark, tables_dir))
+
+
+def landing_schema_drift(spark, tables_dir):
+    """Landed change files whose schema differs from their folder's."""
+    ship_to_executors(spark)
+    return landing_drift.schema_drift(read_source(spark, tables_dir, "landing_files"))
+
+
+def shipments_loaded_by_day(spark, tables_dir):
+    """All landed shipment changes in one table that took on each new column and wider type."""
+    ship_to_executors(spark)
+    files = read_source(spark, tables_dir, "landing_files").where(F.col("file_path").startswith("landing/dbo.Shipments__ct/"))
+    return evolving.load_landing_days(files, fresh_table_name("shipment_changes"), fresh_path(spark, "shipment_changes"))
+
+
 # --- files and APIs -------------------------------------------------------------
 
 def remote_file_types(spark, tables_dir):
@@ -221,7 +243,7 @@ def finance_report_lines(spark, tables_dir):
 def account_records_flat(spark, tables_dir):
     """Account records of every query run, nested fields flattened."""
     pages = read_source(spark, tables_dir, "crm_pages")
-    recs = rest.records_from_pages(pages, keep_run=True).drop("fetched_at")
+    recs = rest.records_from_pages(pages, ACCOUNT_RECORD, keep_run=True).drop("fetched_at")
     return rest.flatten(recs, skip=("query_locator",))
 
 
@@ -235,7 +257,8 @@ def accounts_upserted(spark, tables_dir):
     from tributary.sinks.snapshots import commit_snapshot, read_snapshot
 
     pages = read_source(spark, tables_dir, "crm_pages")
-    recs = rest.records_from_pages(pages, keep_run=True)
+    # Parsed once: every run's merge reads its part again.
+    recs = checkpointed(rest.records_from_pages(pages, ACCOUNT_RECORD, keep_run=True))
     run_time = recs.groupBy("query_locator").agg(F.min("fetched_at").alias("run_at"))
     flat = normalize_column_names(recs.drop("fetched_at")).join(run_time, "query_locator")
     versions = flat.select(

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.sources.rest import parse_pages
-
 
 def error_pages(pages: DataFrame) -> DataFrame:
     """Failed responses, their error code, and whether a retry recovered.
@@ -73,11 +71,3 @@ def page_completeness(pages: DataFrame) -> DataFrame:
             ).alias("complete"),
         )
     )
-
-
-def incomplete_runs(pages: DataFrame) -> DataFrame:
-    """Runs whose link chain ended before a page reported done."""
-    parsed = parse_pages(pages)
-    return parsed.groupBy("query_locator").agg(
-        F.bool_or(F.coalesce("done", F.lit(False))).alias("done")
-    ).where(~F.col("done"))
