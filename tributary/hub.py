@@ -23,6 +23,7 @@ from tributary.operators import (
 from tributary.plans import evolving
 from tributary.plans import requests as job_requests
 from tributary.schemas import ACCOUNT_RECORD
+from tributary.sinks import snapshots
 from tributary.sinks.tables import write_table
 from tributary.sources import rest
 from tributary.tables import read_source
@@ -254,8 +255,6 @@ def accounts_upserted(spark, tables_dir):
     later run's.  Runs merge in fetch order into a snapshot table.
     """
     from tributary.functions.naming import normalize_column_names
-    from tributary.sinks.snapshots import commit_snapshot, read_snapshot
-
     pages = read_source(spark, tables_dir, "crm_pages")
     # Parsed once: every run's merge reads its part again.
     recs = checkpointed(rest.records_from_pages(pages, ACCOUNT_RECORD, keep_run=True))
@@ -270,13 +269,15 @@ def accounts_upserted(spark, tables_dir):
     target = fresh_path(spark, "accounts")
     # One row per run: bounded by the number of query runs.
     runs = [r[0] for r in run_time.orderBy("run_at").select("query_locator").collect()]
-    version = None
+    version = snapshots.latest_version(spark, target)
+    merge = lambda stored, batch: records.upsert_latest(stored, batch, "id", ["__modified", "run_at"])
     for run in runs:
-        batch = versions.where(F.col("source_locator") == run)
-        base = None if version is None else read_snapshot(spark, target, version)
-        merged = records.upsert_latest(base, batch, "id", ["__modified", "run_at"])
-        version = commit_snapshot(merged, target, version)
-    return read_snapshot(spark, target, version).drop("__modified", "run_at")
+        batch = merge(None, versions.where(F.col("source_locator") == run))
+        version = snapshots.merge_version(batch, target, "id", merge, version)
+        snapshots.commit_version(spark, target, version)
+    accounts = snapshots.read_version(spark, target, version)
+    accounts = versions if accounts is None else accounts.drop(snapshots.BUCKET)
+    return accounts.drop("__modified", "run_at")
 
 
 def csv_quarantine(spark, tables_dir, quarantine_table=None, loaded_table=None):

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tributary.functions.naming import normalized_names
+from tributary.sinks.snapshots import BUCKET, BUCKETS, Version, commit_version, latest_version, merge_version, read_version
 
 SEQ = "header__change_seq"
 OPER = "header__change_oper"
@@ -415,32 +416,27 @@ def live_rows(state: DataFrame) -> DataFrame:
 
 
 def merge_into_snapshots(
-    batch: DataFrame, target_path: str, key: str = DEFAULT_KEY, version: int | None = -1,
-    commit: bool = True,
-) -> int:
-    """Merge one batch of landed changes into the snapshot table at a path.
+    batch: DataFrame, target_path: str, key: str = DEFAULT_KEY, version: Version | None = None, commit: bool = True,
+    buckets: int = BUCKETS,
+) -> Version:
+    """Merge one batch of landed changes into the keyed table at a path.
 
     Only changes newer than what the table holds for a key apply; deletes
     stay as tombstones so late older changes cannot revive a key; merging a
-    batch again changes nothing.  The merge is one job: read the current
-    version and the batch, aggregate, write the next version.  With
-    ``commit`` false the version is written but not yet made visible (a
-    caller merging many batches commits once at the end; if it dies first,
-    rerunning from the last visible version gives the same table, because
-    the merge is idempotent).  Returns the written version.
+    batch again changes nothing.  Only the table's partitions that hold a key
+    of the batch are read and written anew.  With ``commit`` false the version
+    is written but not yet made visible (a caller merging many batches commits
+    now and then; if it dies first, rerunning from the last visible version
+    gives the same table, because the merge is idempotent).
     """
-    from tributary.sinks.snapshots import commit_version, latest_version, read_snapshot, write_version
-
     spark = batch.sparkSession
-    if version == -1:
-        version = latest_version(spark, target_path)
     updates = change_state(batch, key)
-    base = None if version is None else read_snapshot(spark, target_path, version)
-    merged = updates if base is None else merge_state(base, updates, updates.columns[0])
-    written = write_version(merged, target_path, version)
+    own = updates.columns[0]
+    version = version or latest_version(spark, target_path)
+    version = merge_version(updates, target_path, own, lambda stored, new: merge_state(stored, new, own), version, buckets)
     if commit:
-        commit_version(spark, target_path, written)
-    return written
+        commit_version(spark, target_path, version)
+    return version
 
 
 def utc_date(c: Column) -> Column:
@@ -449,12 +445,12 @@ def utc_date(c: Column) -> Column:
 
 
 def merge_by_landing_day(
-    log: DataFrame, target_path: str, key: str = DEFAULT_KEY, commit_every: int = 30
+    log: DataFrame, target_path: str, key: str = DEFAULT_KEY, commit_every: int = 30, buckets: int = BUCKETS
 ) -> DataFrame:
     """Merge the change log into a target table one UTC landing day at a time.
 
     This is how a daily job keeps a current-state table: each day's files
-    are merged as one batch into the table's next version; every
+    are merged as one batch into the table; every
     ``commit_every`` batches, and at the end, the newest version is made
     visible.  A run that dies
     between commits restarts from the last visible version and re-merges
@@ -463,26 +459,22 @@ def merge_by_landing_day(
     batch is selected by a landing-time range that prunes Parquet row
     groups.  Returns the live rows of the final table.
     """
-    from tributary.sinks.snapshots import commit_version, latest_version, read_snapshot, write_version
-
     spark = log.sparkSession
     # One row per landing day: bounded by the calendar, not by the data.
     days = [
         r[0] for r in log.select(utc_date(F.col(LANDED_AT)).alias("d")).distinct().orderBy("d").collect()
     ]
     version = latest_version(spark, target_path)
-    state = None if version is None else read_snapshot(spark, target_path, version)
     for n, d in enumerate(days, start=1):
         start = dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
         end = start + dt.timedelta(days=1)
         batch = log.where((F.col(LANDED_AT) >= F.lit(start)) & (F.col(LANDED_AT) < F.lit(end)))
-        updates = change_state(batch, key)
-        merged = updates if state is None else merge_state(state, updates, updates.columns[0])
-        # Each batch's state is written once; reading it back starts a fresh plan.
-        version = write_version(merged, target_path, version)
-        if n % commit_every == 0 or n == len(days):
-            commit_version(spark, target_path, version)
-        state = read_snapshot(spark, target_path, version)
-    if state is None:
-        return spark.createDataFrame([], change_state(log, key).schema).drop(STATE_OPER)
-    return live_rows(state)
+        visible = n % commit_every == 0 or n == len(days)
+        version = merge_into_snapshots(batch, target_path, key, version, visible, buckets)
+    return live_rows(merged_state(log, target_path, key))
+
+
+def merged_state(log: DataFrame, target_path: str, key: str = DEFAULT_KEY) -> DataFrame:
+    """The state kept at a path, tombstones included; empty when nothing has been merged."""
+    state = read_version(log.sparkSession, target_path)
+    return change_state(log.limit(0), key) if state is None else state.drop(BUCKET)
