@@ -8,6 +8,8 @@ import random
 import re
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -71,6 +73,14 @@ def test_byte_bpe_equals_the_library(odd_rows):
     assert [n for n, _, _ in codec.digests(texts)] == [len(codec.encode(text)) for text in texts]
 
 
+def test_ids_give_the_texts_back(make_docs, odd_rows):
+    encoded = byte_bpe.encoded_documents(make_docs(odd_rows), RANKS)
+    expected = sorted((i, text or "") for i, text in odd_rows)
+    assert sorted(map(tuple, byte_bpe.decoded_documents(encoded, RANKS).collect())) == expected
+    digests = sorted((row.id, row.decoded_sha256) for row in encoded.collect())
+    assert digests == sorted((i, hashlib.sha256(text.encode()).hexdigest()) for i, text in expected)
+
+
 def test_token_counts_equal_the_library(odd_rows, monkeypatch):
     counter = token_counts.TokenCounter(token_counts.read_scores(MODEL))
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
@@ -126,6 +136,24 @@ def test_near_duplicates_match_brute_force(make_docs):
     }
 
 
+@pytest.mark.parametrize("tile", [3, 500])
+def test_links_between_groups_match_brute_force(spark, monkeypatch, tile):
+    monkeypatch.setattr(ngram_join, "TILE_SETS", tile)
+    rnd = random.Random(16)
+    base = [rnd.sample(range(1000 * i, 1000 * i + 60), 40) for i in range(5)]
+    sets = [set(rnd.choice(base)) for _ in range(60)]
+    for own in sets:
+        for _ in range(rnd.randrange(9)):
+            own.remove(rnd.choice(sorted(own)))
+            own.add(rnd.randrange(10**6))
+    # Every set is a group of its own at first.
+    rows = spark.createDataFrame([(i, i, len(own), sorted(own)) for i, own in enumerate(sets)], "key long, root long, size long, grams array<long>")
+    links = ngram_join._links_across_groups(rows)
+    similar = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if i < j and 100 * len(a & b) >= 75 * len(a | b)]
+    roots = lambda pairs: {(row.node, row.root) for row in components.components(pairs).collect()}
+    assert roots(links) == roots(spark.createDataFrame(similar, "a long, b long"))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)]
     found = {row.node: row.root for row in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -268,6 +296,32 @@ def test_binomial_chance(spark):
     assert math.isclose(chance, exact, rel_tol=1e-9)
 
 
+def test_toxicity_gradients():
+    rnd = random.Random(17)
+    texts = pa.array([" ".join(words_from(rnd, 9, 40)) for _ in range(3)])
+    words = toxicity.hashed_words(texts)
+    network = toxicity.Network(np.unique(words.hashes)[::2], np.zeros(len(np.unique(words.hashes)[::2]), np.float32))
+    network.p = {name: value.astype(float) for name, value in network.p.items()}
+    windows = toxicity.Windows(texts, network.vocabulary)
+    labels = np.arange(len(windows.index)) % 2
+
+    def loss():
+        chance = toxicity._sigmoid(network.logits(network._inputs(windows), windows.index))
+        return -np.log(np.where(labels == 1, chance, 1 - chance)).mean()
+
+    for name, slope in network._gradients(windows, windows.index, labels).items():
+        for at in rnd.sample(range(slope.size), min(slope.size, 12)):
+            value = network.p[name].flat[at]
+            if name == "words" and at < toxicity.WORD_SIZE:
+                continue  # the vector of unknown words is not trained
+            around = []
+            for step in (0.01, -0.01):
+                network.p[name].flat[at] = value + step
+                around.append(loss())
+            network.p[name].flat[at] = value
+            assert math.isclose((around[0] - around[1]) / 0.02, slope.flat[at], abs_tol=1e-4, rel_tol=0.02), (name, at)
+
+
 def test_toxicity_generalises(make_docs):
     # Made-up texts: two invented words stand for insults.
     rnd = random.Random(8)

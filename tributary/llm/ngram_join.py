@@ -10,9 +10,11 @@ many documents hold gives as many pairs as documents, not their square.
 Pairs whose sizes alone rule the similarity out are dropped, and the rest are
 multiplied exactly, on whole sets.  That joins most groups.  What neighbours
 can miss are links between sets of different groups, so a second product covers
-all of these: blocks that only one group holds drop out, each set keeps its
-rarest shingles, as many as the similarity makes necessary, and every pair of
-sets from different groups that meets is compared.
+all of these: blocks that only one group holds drop out, and each set keeps its
+rarest shingles, as many as the similarity makes necessary.  The sets that meet
+in a block are multiplied in tiles: a task adds up the overlaps of all sets of
+two tiles and returns only how those that are similar hang together, never more
+rows than sets.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +39,8 @@ ENOUGH_SHARED = 16
 ORDERS = 4
 NEIGHBOURS = 2
 LIST_PART = 2000
+TILE_SETS = 500
+TILE_GRAMS = 4096
 
 
 def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -151,30 +156,74 @@ def _across_groups(sets: DataFrame, enough: Column) -> DataFrame:
     ).where(F.size("blocks") >= enough)
 
 
-def _unmet_pairs(sets: DataFrame) -> DataFrame:
-    """All pairs ``a``, ``b`` of sets in different groups that may be similar.
+def overlaps(grams: np.ndarray, owner: np.ndarray, sets: int) -> np.ndarray:
+    """How many shingles each two sets share: the incidence matrix times its transpose, block by block."""
+    _, column = np.unique(grams, return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    shared = np.zeros((sets, sets), np.float32)  # exact up to 2^24
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, TILE_GRAMS):
+        a, b = np.searchsorted(column, (start, start + TILE_GRAMS))
+        block = np.zeros((sets, TILE_GRAMS), np.float32)
+        block[owner[a:b], column[a:b] - start] = 1
+        shared += block @ block.T
+    return shared
+
+
+def joined(linked: np.ndarray) -> np.ndarray:
+    """The first set that each one is connected with, from a table of links."""
+    first = np.arange(len(linked))
+    while True:
+        least = np.where(linked, first, len(first)).min(axis=1)
+        new = np.minimum(first, least)
+        new = new[new]
+        if (new == first).all():
+            return first
+        first = new
+
+
+def _tile_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect the similar sets of each row's ``sets``, at most one per set."""
+    for batch in batches:
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+        for row in range(batch.num_rows):
+            sets = batch.column(0).slice(row, 1).flatten()
+            key, size, grams = (sets.field(name) for name in ("key", "size", "grams"))
+            key, size = key.to_numpy(), size.to_numpy()
+            owner = np.repeat(np.arange(len(key)), pc.list_value_length(grams).to_numpy())
+            common = overlaps(grams.flatten().to_numpy(), owner, len(key))
+            first = joined(100 * common >= SIMILAR_PERCENT * (size[:, None] + size - common))
+            found.append((key, key[first]))
+        keys, firsts = (np.concatenate(part) if found else np.zeros(0, np.int64) for part in (zip(*found) if found else ((), ())))
+        moved = keys != firsts
+        yield pa.RecordBatch.from_arrays([pa.array(keys[moved]), pa.array(firsts[moved])], ["a", "b"])
+
+
+def _links_across_groups(sets: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar sets of different groups.
 
     Of two similar sets, each has one of the shared shingles among its rarest
-    ones, when as many are left out as the two must share, less one.
-    From the first shared shingle on, each has at least as many blocks ``left``
-    as the two share.
+    ones, when as many are left out as the two must share, less one.  A block
+    of many sets is cut into tiles, and every two tiles meet in a row of their own.
     """
     needed = F.ceil(F.col("size") * SIMILAR_PERCENT / 100).cast("int")
-    rarest = F.slice(F.sort_array("blocks"), F.lit(1), F.size("blocks") - needed + 1)
-    entries = _across_groups(sets, needed).select(
-        "key", "root", "size", F.size("blocks").alias("all"), F.posexplode(rarest.gram).alias("at", "gram")
-    )
-    entries = checkpointed(entries.select("key", "root", "size", (F.col("all") - F.col("at")).alias("left"), "gram"))
-    largest = entries.groupBy("gram", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("gram").agg(
-        F.max_by("root", F.struct("n", "root")).alias("largest"), F.count(F.lit(1)).alias("groups")
-    ).where("groups > 1").select("gram", "largest")
-    # A block's largest group is met by the others only, never by itself.
-    others = entries.join(largest, "gram").where("root != largest").toDF("gram", "a", "root_a", "size_a", "left_a", "largest")
-    met = others.join(entries.toDF("b", "root_b", "size_b", "left_b", "gram"), "gram").where(
-        (F.col("root_a") != F.col("root_b")) & ((F.col("root_b") == F.col("largest")) | (F.col("a") < F.col("b")))
-        & ((100 + SIMILAR_PERCENT) * F.least("left_a", "left_b") >= SIMILAR_PERCENT * (F.col("size_a") + F.col("size_b")))
+    shared = checkpointed(_across_groups(sets, needed).withColumn("grams", F.sort_array("blocks").gram).drop("blocks"))
+    rarest = F.slice("grams", F.lit(1), F.size("grams") - needed + 1)
+    entries = shared.select("key", "root", F.explode(rarest).alias("gram"))
+    held = entries.groupBy("gram").agg(
+        F.count(F.lit(1)).alias("holders"), F.min("root").alias("least"), F.max("root").alias("most")
+    ).where("least < most").select("gram", F.ceil(F.col("holders") / TILE_SETS).cast("int").alias("tiles"))
+    tile = F.pmod(F.xxhash64("key", "gram"), F.col("tiles")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    met = entries.join(held, "gram").select("key", "gram", tile.alias("tile"), other.alias("other")).select(
+        "key", "gram", F.least("tile", "other").alias("one"), F.greatest("tile", "other").alias("two")
     )
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    # Sets that meet in several blocks are multiplied once for each list of equal members.
+    members = met.groupBy("gram", "one", "two").agg(F.sort_array(F.collect_list("key")).alias("members")).where("size(members) > 1")
+    members = checkpointed(members.select("members").distinct().withColumn("tile", F.xxhash64("members")))
+    rows = members.select("tile", F.explode("members").alias("key")).join(shared.drop("root"), "key")
+    tiles = rows.groupBy("tile").agg(F.collect_list(F.struct("key", "size", "grams")).alias("sets")).select("sets")
+    return tiles.mapInArrow(_tile_links, "a bigint, b bigint")
 
 
 def grouped_sets(docs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -187,7 +236,7 @@ def grouped_sets(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     rooted = rows.select("key", "size", F.col("blocks.gram").alias("grams")).join(groups, "key", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "key"))
     unsettled = checkpointed(_across_groups(rooted, _enough(F.col("size"))).select("key", "root", "size"))
-    more = _similar(checkpointed(_unmet_pairs(unsettled.join(sets, "key"))), sets)
+    more = _links_across_groups(unsettled.join(sets, "key"))
     return components(links.unionAll(more)).toDF("key", "root")
 
 
