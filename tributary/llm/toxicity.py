@@ -175,10 +175,15 @@ class Network:
 
 def fitted(texts: pa.Array, labels: np.ndarray) -> Network:
     """A network trained on labelled texts; without both labels it stays as it began."""
-    words = hashed_words(texts)
-    pairs = np.unique(np.stack([words.hashes, words.rows.astype(np.uint64)], axis=1), axis=0)
-    vocabulary, back, texts_with = np.unique(pairs[:, 0], return_inverse=True, return_counts=True)
-    toxic_with = np.bincount(back, labels[pairs[:, 1].astype(int)], minlength=len(vocabulary))
+    held, marks, at = [], [], 0  # each text's distinct words, and its label beside each
+    for part in in_bounded_slices(pa.record_batch([texts], ["text"]), 0):
+        words = hashed_words(part.column(0))
+        for row, (start, end) in enumerate(zip(words.bounds, words.bounds[1:]), at):
+            held.append(np.unique(words.hashes[start:end]))
+            marks.append(np.full(len(held[-1]), labels[row]))
+        at += part.num_rows
+    vocabulary, back, texts_with = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+    toxic_with = np.bincount(back, np.concatenate(marks), minlength=len(vocabulary))
     often = texts_with >= MIN_TEXTS
     toxic, clean = toxic_with[often], (texts_with - toxic_with)[often]
     lean = np.log((toxic + 0.5) / (labels.sum() + 1)) - np.log((clean + 0.5) / ((1 - labels).sum() + 1))
