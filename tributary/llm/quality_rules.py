@@ -44,23 +44,23 @@ def _occurrences(text: Column, characters: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
 
-def _repeated_words(placed: Column, places: Column) -> Column:
+def _repeated_words(windows: Column) -> Column:
     """Words in three-word windows that occur twice or more.
 
-    ``placed`` is sorted and holds, for each window, a hash with the window's
-    position in its lowest bits, below ``places``.  Equal windows are
-    neighbours that differ in those bits alone.  Their positions, in text
-    order, each add the words that no earlier one covers.
+    ``windows`` holds each window's hash, ``key``, and where it begins, ``at``,
+    sorted by both, so that equal windows are neighbours.  The positions of
+    those, in text order, each add the words that no earlier one covers.
     """
 
     def repeated(x: Column, i: Column) -> Column:
-        return (x.bitwiseXOR(F.get(placed, i + 1)) < places) | (x.bitwiseXOR(F.get(placed, i - 1)) < places)
+        same = lambda j: F.coalesce(F.get(windows, j)["key"] == x["key"], F.lit(False))
+        return same(i + 1) | same(i - 1)
 
     def cover(so_far: Column, i: Column) -> Column:
         return F.struct(i.alias("last"), (so_far["words"] + F.least(F.lit(3), i - so_far["last"])).alias("words"))
 
-    start = F.struct(F.lit(-3).cast("long").alias("last"), F.lit(0).cast("long").alias("words"))
-    positions = F.sort_array(F.transform(F.filter(placed, repeated), lambda x: x.bitwiseAND(places - 1)))
+    start = F.struct(F.lit(-3).alias("last"), F.lit(0).alias("words"))
+    positions = F.sort_array(F.transform(F.filter(windows, repeated), lambda x: x["at"]))
     return F.aggregate(positions, start, cover, lambda total: total["words"])
 
 
@@ -80,23 +80,20 @@ def text_measures(
         _occurrences(F.col("text"), SYMBOLS).alias("n_symbols"),
         _occurrences(F.col("text"), CAPITALS).alias("n_capitals"),
     )
-    sized = words.withColumn("n_words", F.size("words")).withColumn(
-        "places", F.expr("shiftleft(1L, cast(ceil(log2(n_words + 1)) AS int))")
-    ).withColumn("words", F.transform("words", lambda word: F.xxhash64(word)))
+    sized = words.withColumn("n_words", F.size("words")).withColumn("words", F.transform("words", lambda word: F.xxhash64(word)))
 
     def window(word: Column, i: Column) -> Column:
-        key = F.shiftrightunsigned(F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2)), 1)
-        return key.bitwiseAND(-F.col("places")).bitwiseOR(i.cast("long"))
+        return F.struct(F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2)).alias("key"), i.alias("at"))
 
     hashed = sized.select(
         "id", "stratum", "word_chars", "n_symbols", "n_capitals",
-        "n_words", "places",
+        "n_words",
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         F.slice(F.transform("words", window), F.lit(1), F.greatest(F.col("n_words") - 2, F.lit(0))).alias("windows"),
     )
     ordered = hashed.withColumn("windows", F.sort_array("windows"))
-    counted = ordered.withColumn("n_repeat_words", _repeated_words(F.col("windows"), F.col("places")))
+    counted = ordered.withColumn("n_repeat_words", _repeated_words(F.col("windows")))
     counts = ("word_chars", "n_symbols", "n_capitals", "n_words", "n_lines", "n_dup_lines", "n_repeat_words")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return counted.select("id", "stratum", *[F.col(c).cast("long").alias(c) for c in counts], failed.alias("base_failed"))
