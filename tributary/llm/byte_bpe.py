@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import chain, filterfalse
@@ -27,6 +28,8 @@ from tributary.llm.words import in_bounded_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_PIECES = 400_000
+#: Characters of the pieces whose ids a task keeps while it encodes.
+REMEMBERED_CHARS = 2_000_000
 BATCH_CHARS = 4_000_000
 
 
@@ -116,7 +119,8 @@ class ByteBpe:
         }
         self._ids: dict[str, str] = {}
         self._decoded: dict[str, bytes] = {}
-        self._lists: dict[str, list[int]] = {}
+        self._packed: dict[str, bytes] = {}
+        self._packed_chars = 0
 
     def merged(self, pieces: list[bytes]) -> list[list[int]]:
         """Token ids of each piece: merge the lowest rank first, leftmost among equals."""
@@ -174,14 +178,21 @@ class ByteBpe:
     def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Token ids of each text; frequent pieces are merged once."""
         split = [self.split(text) for text in texts]
+        if self._packed_chars > REMEMBERED_CHARS:
+            self.forget()
         unknown: set[str] = set()
         for pieces in split:
-            unknown.update(filterfalse(self._lists.__contains__, pieces))
+            unknown.update(filterfalse(self._packed.__contains__, pieces))
         new = list(unknown)
-        lists = self._lists if len(self._lists) + len(new) <= REMEMBERED_PIECES else self._lists.copy()
-        lists.update(zip(new, self.merged([piece.encode() for piece in new])))
+        for piece, ids in zip(new, self.merged([piece.encode() for piece in new])):
+            self._packed[piece] = array("i", ids).tobytes()
+            self._packed_chars += len(piece)
         for pieces in split:
-            yield np.fromiter(chain.from_iterable(map(lists.__getitem__, pieces)), np.int32)
+            yield np.frombuffer(b"".join(map(self._packed.__getitem__, pieces)), np.int32)
+
+    def forget(self) -> None:
+        """Free what ``encode_all`` remembers."""
+        self._packed, self._packed_chars = {}, 0
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -234,8 +245,8 @@ def _share(docs: DataFrame, ranks_file: str, pattern: str):
     return docs.sparkSession.sparkContext.broadcast(table)
 
 
-def _per_text(docs: DataFrame, id_column: str, text_column: str, fields: str, work) -> DataFrame:
-    """Apply ``work`` to lists of texts; it returns a tuple of values for each."""
+def _per_text(docs: DataFrame, id_column: str, text_column: str, fields: str, work, done=lambda: None) -> DataFrame:
+    """Apply ``work`` to lists of texts; it returns a tuple of values for each.  ``done`` ends a task."""
     rows = docs.selectExpr(f"`{id_column}` AS id", f"coalesce(`{text_column}`, '') AS text")
     names = ["id", *(field.split()[0] for field in fields.split(", "))]
 
@@ -244,6 +255,7 @@ def _per_text(docs: DataFrame, id_column: str, text_column: str, fields: str, wo
             for part in in_bounded_slices(batch, 1, BATCH_CHARS):
                 columns = zip(*work(part.column(1).to_pylist()))
                 yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, columns)], names)
+        done()
 
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, {fields}")
 
@@ -253,11 +265,30 @@ def encoded_documents(
 ) -> DataFrame:
     """``id`` and ``ids``, the token ids of every whole text, without special tokens.
 
-    A null or empty text has no ids; repeated rows are encoded one by one and
-    an empty table gives no rows.
+    ``decoded_sha256`` is the digest of the bytes that these ids decode to.  A
+    null or empty text has no ids; repeated rows are encoded one by one and an
+    empty table gives no rows.
     """
     shared = _share(docs, ranks_file, pattern)
-    return _per_text(docs, id_column, text_column, "ids array<int>", lambda texts: zip(_codec(shared).encode_all(texts)))
+
+    def work(texts: list[str]) -> Iterator[tuple[np.ndarray, str]]:
+        codec = _codec(shared)
+        for ids in codec.encode_all(texts):
+            yield ids, hashlib.sha256(codec.decode(ids.tolist())).hexdigest()
+
+    return _per_text(docs, id_column, text_column, "ids array<int>, decoded_sha256 string", work, lambda: _codec(shared).forget())
+
+
+def decoded_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
+    """``id`` and ``text`` from ``id`` and ``ids``; null ids give an empty text, and broken characters become U+FFFD."""
+    shared = _share(encoded, ranks_file, SPLIT_PATTERN)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [_codec(shared).decode(ids or []).decode("utf-8", "replace") for ids in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["id", "text"])
+
+    return encoded.select("id", "ids").mapInArrow(run, f"id {encoded.schema['id'].dataType.simpleString()}, text string")
 
 
 def round_trip_digests(
