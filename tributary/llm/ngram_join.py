@@ -174,7 +174,7 @@ def joined(linked: np.ndarray) -> np.ndarray:
     """The first set that each one is connected with, from a table of links."""
     first = np.arange(len(linked))
     while True:
-        least = np.where(linked, first, len(first)).min(axis=1)
+        least = np.where(linked, first, len(first)).min(axis=1, initial=len(first))
         new = np.minimum(first, least)
         new = new[new]
         if (new == first).all():
@@ -182,6 +182,21 @@ def joined(linked: np.ndarray) -> np.ndarray:
         first = new
 
 
+def _possible_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys of each row's ``sets``, in groups that sizes and what is ``left`` to share allow to be similar."""
+    for batch in batches:
+        found = []
+        for row in range(batch.num_rows):
+            sets = batch.column(0).slice(row, 1).flatten()
+            key, root, size, left = (sets.field(name).to_numpy() for name in ("key", "root", "size", "left"))
+            most = np.minimum(left[:, None], left)
+            possible = (root[:, None] != root) & ((100 + SIMILAR_PERCENT) * most >= SIMILAR_PERCENT * (size[:, None] + size))
+            there = np.flatnonzero(possible.any(axis=1))
+            first = joined(possible[np.ix_(there, there)])
+            found += [np.sort(key[there[first == i]]) for i in np.unique(first)]
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int64()))], ["members"])
+
+
 def _tile_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links that connect the similar sets of each row's ``sets``, at most one per set."""
     for batch in batches:
@@ -209,18 +224,20 @@ def _links_across_groups(sets: DataFrame) -> DataFrame:
     needed = F.ceil(F.col("size") * SIMILAR_PERCENT / 100).cast("int")
     shared = checkpointed(_across_groups(sets, needed).withColumn("grams", F.sort_array("blocks").gram).drop("blocks"))
     rarest = F.slice("grams", F.lit(1), F.size("grams") - needed + 1)
-    entries = shared.select("key", "root", F.explode(rarest).alias("gram"))
+    entries = shared.select("key", "root", "size", F.size("grams").alias("all"), F.posexplode(rarest).alias("at", "gram"))
     held = entries.groupBy("gram").agg(
         F.count(F.lit(1)).alias("holders"), F.min("root").alias("least"), F.max("root").alias("most")
     ).where("least < most").select("gram", F.ceil(F.col("holders") / TILE_SETS).cast("int").alias("tiles"))
-    tile = F.pmod(F.xxhash64("key", "gram"), F.col("tiles")).cast("int")
+    tile = F.pmod(F.xxhash64("key"), F.col("tiles")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    met = entries.join(held, "gram").select("key", "gram", tile.alias("tile"), other.alias("other")).select(
-        "key", "gram", F.least("tile", "other").alias("one"), F.greatest("tile", "other").alias("two")
-    )
+    # From the first shared shingle on, each of two similar sets has as many blocks left as the two share.
+    entry = F.struct("key", "root", "size", (F.col("all") - F.col("at")).cast("long").alias("left"))
+    met = entries.join(held, "gram").select("gram", entry.alias("entry"), tile.alias("tile"), other.alias("other")).groupBy(
+        "gram", F.least("tile", "other").alias("one"), F.greatest("tile", "other").alias("two")
+    ).agg(F.collect_list("entry").alias("sets")).select("sets")
     # Sets that meet in several blocks are multiplied once for each list of equal members.
-    members = met.groupBy("gram", "one", "two").agg(F.sort_array(F.collect_list("key")).alias("members")).where("size(members) > 1")
-    members = checkpointed(members.select("members").distinct().withColumn("tile", F.xxhash64("members")))
+    members = met.mapInArrow(_possible_groups, "members array<bigint>").distinct()
+    members = checkpointed(members.withColumn("tile", F.xxhash64("members")))
     rows = members.select("tile", F.explode("members").alias("key")).join(shared.drop("root"), "key")
     tiles = rows.groupBy("tile").agg(F.collect_list(F.struct("key", "size", "grams")).alias("sets")).select("sets")
     return tiles.mapInArrow(_tile_links, "a bigint, b bigint")
