@@ -36,8 +36,8 @@ SHINGLE = 5
 SIMILAR_PERCENT = 75
 SKETCH = 48
 ENOUGH_SHARED = 16
-ORDERS = 4
-NEIGHBOURS = 2
+ORDERS = 2
+NEIGHBOURS = 1
 LIST_PART = 2000
 TILE_SETS = 500
 TILE_GRAMS = 4096
