@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -16,8 +17,8 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tributary.llm import (
-    byte_bpe, components, exact_dedup, lm_scores, ngram_join, quality_rules, sentence_spans, source_mix, suffix_dedup,
-    token_counts, toxicity,
+    byte_bpe, components, exact_dedup, lm_scores, ngram_join, presence, quality_rules, sentence_spans, source_mix,
+    suffix_dedup, token_counts, toxicity,
 )
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -347,3 +348,29 @@ def test_a_single_link_among_many_holders_of_a_passage_is_found(make_docs):
     texts += [" ".join(passage + extra), " ".join(passage + extra[:22] + words_from(rnd, 10**6, 5))]
     found = {row.id: row.component_id for row in ngram_join.near_duplicate_groups(make_docs(list(enumerate(texts)))).collect()}
     assert found == {**{i: i for i in range(401)}, 401: 400}
+
+
+def test_filter_lets_pass_what_entered_and_little_else(spark):
+    hashes = np.random.default_rng(18).integers(-(2**63), 2**63 - 1, 20_000)
+    bits = presence.presence_bits(spark.createDataFrame(pa.table({"span": hashes[:10_000]})), "span")
+    assert presence.may_hold(bits, hashes[:10_000]).all()
+    assert presence.may_hold(bits, hashes[10_000:]).sum() < 20
+    assert not presence.presence_bits(spark.createDataFrame([], "span long"), "span").any()
+
+
+def test_repeated_sentences_match_brute_force(make_docs):
+    rnd = random.Random(19)
+    # Made-up sentences of 10 words, few enough that many runs of them repeat.
+    pool = [" ".join(words_from(rnd, 10**6, 10)) + "." for _ in range(12)]
+    texts = [[rnd.choice(pool) for _ in range(rnd.randrange(1, 7))] for _ in range(40)] + [[]]
+    places = collections.defaultdict(list)
+    for i, sentences in enumerate(texts):
+        for at in range(len(sentences) - 1):
+            places[tuple(sentences[at: at + 2])].append((i, at))
+    expected = {(i, at + k) for held in places.values() for i, at in held[1:] for k in (0, 1)}
+    docs = make_docs([(i, " ".join(sentences)) for i, sentences in enumerate(texts)] + [(99, None)])
+    found = set()
+    for row in sentence_spans.repeated_spans(docs).collect():
+        ends = list(itertools.accumulate(len(sentence) + 1 for sentence in texts[row.id]))
+        found |= {(row.id, at) for at, end in enumerate(ends) if row.start < end - 1 and row.end > end - 1 - len(texts[row.id][at])}
+    assert found == expected

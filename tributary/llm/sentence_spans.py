@@ -10,7 +10,7 @@ removed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.deploy import ship_to_executors
+from tributary.llm.presence import may_hold, presence_bits
 from tributary.llm.words import Words, hashed_words, in_bounded_slices, rolling_sums, span_hashes, text_bytes
 from tributary.workspace import checkpointed
 
@@ -74,6 +75,22 @@ def _runs(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return rows, words.starts[starts] - offsets[rows], words.ends[stops - 1] - offsets[rows], stops - starts, hashes.view(np.int64)
 
 
+def _listed_runs(filtering) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that lists the runs of all texts, or those that a broadcast filter lets pass."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in in_bounded_slices(batch, 1):
+                rows, start, end, _, hashes = _runs(part.column(1))
+                if filtering is not None:
+                    passing = may_hold(filtering.value, hashes)
+                    rows, start, end, hashes = (values[passing] for values in (rows, start, end, hashes))
+                ids = part.column(0).take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, (start, end, hashes))], ["id", "start", "end", "span"])
+
+    return run
+
+
 def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id``, ``first_id``, ``start``, ``end``: byte ranges that repeat an earlier passage.
 
@@ -85,19 +102,14 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ship_to_executors(docs.sparkSession)
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in in_bounded_slices(batch, 1):
-                rows, start, end, _, hashes = _runs(part.column(1))
-                ids = part.column(0).take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, (start, end, hashes))], ["id", "start", "end", "span"])
-
-    kind = docs.schema["id"].dataType.simpleString()
-    runs = checkpointed(docs.mapInArrow(run, f"id {kind}, start bigint, end bigint, span bigint"))
-    repeated = runs.groupBy("span").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+    schema = f"id {docs.schema['id'].dataType.simpleString()}, start bigint, end bigint, span bigint"
+    everything = docs.mapInArrow(_listed_runs(None), schema)
+    repeated = everything.groupBy("span").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
     # Written first, so that the join can split a passage that very many texts hold.
     repeated = checkpointed(repeated.where("n > 1").drop("n"))
-    later = runs.join(repeated, "span").where("struct(id, start) != first")
+    # Runs are worked out again rather than stored: most occur once and never leave their task.
+    filtering = docs.sparkSession.sparkContext.broadcast(presence_bits(repeated, "span"))
+    later = docs.mapInArrow(_listed_runs(filtering), schema).join(repeated, "span").where("struct(id, start) != first")
     return united(later.select("id", F.col("first.id").alias("first_id"), "start", "end"))
 
 
