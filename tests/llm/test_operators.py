@@ -374,3 +374,21 @@ def test_repeated_sentences_match_brute_force(make_docs):
         ends = list(itertools.accumulate(len(sentence) + 1 for sentence in texts[row.id]))
         found |= {(row.id, at) for at, end in enumerate(ends) if row.start < end - 1 and row.end > end - 1 - len(texts[row.id][at])}
     assert found == expected
+
+
+def test_repeated_passages_match_brute_force(make_docs):
+    rnd = random.Random(20)
+    pool = [words_from(rnd, 10**6, rnd.randrange(15, 35)) for _ in range(10)]
+    texts = [sum((rnd.choice(pool) for _ in range(rnd.randrange(6))), []) for _ in range(40)]
+    texts += [texts[3], [*texts[4]], texts[3][:39]]  # whole copies, and one too short to count
+    expected, earlier = set(), set()
+    for i, words in enumerate(texts):
+        for at in range(len(words) - 39):
+            if tuple(words[at: at + 40]) in earlier:
+                expected |= {(i, at + k) for k in range(40)}
+        earlier |= {tuple(words[at: at + 40]) for at in range(len(words) - 39)}
+    found = set()
+    for row in suffix_dedup.repeated_passages(make_docs([(i, " ".join(words)) for i, words in enumerate(texts)] + [(99, None)])).collect():
+        begins = itertools.accumulate((len(word) + 1 for word in texts[row.id]), initial=0)
+        found |= {(row.id, at) for at, begin in enumerate(begins) if row.start <= begin < row.end}
+    assert found == expected

@@ -3,6 +3,7 @@
 Only suffixes that begin at minimisers are kept: a position whose next words
 have the smallest hash in some window of positions.  The choice depends on the
 words alone, so every copy of a long passage has suffixes at the same places.
+Texts that repeat another one whole are settled before, by their digests.
 Where two texts agree in the next words of such a suffix, every span around it
 that is as long as the shortest passage is hashed.  These spans are sorted, and
 those that equal their neighbour are matches; a shorter agreement with a nearer
@@ -13,7 +14,7 @@ right on the texts themselves.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.deploy import ship_to_executors
+from tributary.llm.presence import may_hold, presence_bits
 from tributary.llm.sentence_spans import united
-from tributary.llm.words import hashed_words, in_bounded_slices, rolling_sums, span_hashes
-from tributary.workspace import checkpointed
+from tributary.llm.words import hashed_words, in_bounded_slices, mixed, rolling_sums, span_hashes, text_bytes
+from tributary.workspace import checkpointed, fresh_path
 
 BLOCK = 8
 BLOCKS = 3
@@ -45,13 +47,51 @@ def minimisers(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.unique(chosen[whole])
 
 
-def _suffixes(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Row, word position and the hash of the next words of each kept suffix."""
+def _suffixes(texts: pa.Array, filtering=None) -> tuple[np.ndarray, ...]:
+    """Row, word position, hash of the next words and text's digest of each kept suffix that the filter lets pass."""
     words = hashed_words(texts)
     at = minimisers(words.hashes, words.rows)
     at = at[at + BLOCK * BLOCKS <= words.bounds[words.rows[at] + 1]]
     hashes = span_hashes(rolling_sums(words.hashes), at, at + BLOCK * BLOCKS)
-    return words.rows[at], at - words.bounds[words.rows[at]], hashes.view(np.int64)
+    if filtering is not None:
+        passing = may_hold(filtering.value, hashes)
+        at, hashes = at[passing], hashes[passing]
+    digests = span_hashes(rolling_sums(words.hashes), words.bounds[:-1], words.bounds[1:])
+    rows = words.rows[at]
+    return rows, at - words.bounds[rows], hashes.view(np.int64), digests[rows].view(np.int64)
+
+
+def _outlines(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Row, byte range of all words and two digests of them, for each text that is long enough to hold a passage."""
+    words = hashed_words(texts)
+    rows = np.flatnonzero(np.diff(words.bounds) >= MIN_WORDS)
+    first, end = words.bounds[rows], words.bounds[rows + 1]
+    offsets = text_bytes(texts)[1][rows]
+    digests = [span_hashes(rolling_sums(hashes), first, end).view(np.int64) for hashes in (words.hashes, mixed(~words.hashes))]
+    return rows, words.starts[first] - offsets, words.ends[end - 1] - offsets, *digests
+
+
+def _by_slice(work, names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that lists what ``work`` finds in the columns after the first, with the id of each row found."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in in_bounded_slices(batch, 1):
+                rows, *columns = work(*part.columns[1:])
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), *map(pa.array, columns)], ["id", *names])
+
+    return run
+
+
+def _whole_copies(docs: DataFrame) -> DataFrame:
+    """``id``, ``first_id``, ``start``, ``end`` and ``digest`` of texts whose words all equal those of one with a smaller id."""
+    names = ["start", "end", "digest", "check"]
+    kind = docs.schema["id"].dataType.simpleString()
+    outlines = docs.mapInArrow(_by_slice(_outlines, names), f"id {kind}, {', '.join(f'{name} bigint' for name in names)}")
+    firsts = outlines.groupBy("digest", "check").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    # Written first, so that the join can split a text that very many documents repeat.
+    firsts = checkpointed(firsts.where("first_id < last_id").drop("last_id"))
+    return checkpointed(outlines.join(firsts, ["digest", "check"]).where("id != first_id").select("id", "first_id", "start", "end", "digest"))
 
 
 def _spans_around(texts: pa.Array, places: pa.ListArray) -> tuple[np.ndarray, ...]:
@@ -129,7 +169,10 @@ def _neighbours(suffixes: DataFrame) -> DataFrame:
     kind = suffixes.schema["id"].dataType.simpleString()
     schema = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in suffixes.schema)
     ordered = suffixes.repartitionByRange(*KEYS, "id").sortWithinPartitions(*KEYS, "id", "at")
-    compared = checkpointed(ordered.mapInArrow(_compared, f"{schema}, other_id {kind}, other_at bigint, open boolean"))
+    path = fresh_path(suffixes.sparkSession, "suffixes")
+    compared = ordered.mapInArrow(_compared, f"{schema}, other_id {kind}, other_at bigint, open boolean")
+    compared.write.parquet(path)
+    compared = suffixes.sparkSession.read.parquet(path)
     order = Window.partitionBy(*KEYS).orderBy("id", "at")
     edges = compared.where("open OR other_id IS NULL").select("id", "at", *KEYS, "open")
     edges = edges.withColumn("before", F.lag(F.struct("id", "at")).over(order))
@@ -150,25 +193,27 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     ship_to_executors(docs.sparkSession)
     docs = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")).where("id IS NOT NULL")
     kind = docs.schema["id"].dataType.simpleString()
+    copies = _whole_copies(docs)
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in in_bounded_slices(batch, 1):
-                rows, *columns = _suffixes(part.column(1))
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), *map(pa.array, columns)], ["id", "at", *KEYS])
+    def suffixes(filtering=None) -> DataFrame:
+        work = _by_slice(lambda texts: _suffixes(texts, filtering), ["at", *KEYS, "digest"])
+        return docs.mapInArrow(work, f"id {kind}, at bigint, block0 bigint, digest bigint")
+
+    shared = suffixes().groupBy(*KEYS).agg(F.min("digest").alias("least"), F.max("digest").alias("most"))
+    # Written first, so that the join can split a passage that very many texts hold.
+    shared = checkpointed(shared.where("least < most").select(*KEYS))
+    filtering = docs.sparkSession.sparkContext.broadcast(presence_bits(shared, *KEYS))
 
-    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in in_bounded_slices(batch, 1):
-                rows, *columns = _spans_around(part.column(1), part.column(2))
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), *map(pa.array, columns)], ["id", "at", *KEYS])
+                yield part.take(pa.array(np.unique(_suffixes(part.column(1), filtering)[0])))
 
-    schema = f"id {kind}, at bigint, block0 bigint"
-    sparse = checkpointed(docs.mapInArrow(suffixes, schema))
-    shared = sparse.groupBy(*KEYS).agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    # Written first, so that the join can split a passage that very many texts hold.
-    places = sparse.join(checkpointed(shared.select(*KEYS)), KEYS).groupBy("id").agg(F.collect_list("at").alias("places"))
-    whole = checkpointed(docs.join(places, "id").select("id", "text", "places").mapInArrow(spans, schema))
+    places = suffixes(filtering).join(shared, KEYS).join(copies, ["id", "digest"], "left_anti")
+    places = places.groupBy("id").agg(F.collect_list("at").alias("places"))
+    texts = docs.mapInArrow(holders, docs.schema)
+    spans = _by_slice(_spans_around, ["at", *KEYS])
+    whole = texts.join(places, "id").select("id", "text", "places").mapInArrow(spans, f"id {kind}, at bigint, block0 bigint")
     matches = _neighbours(whole).groupBy("id", "other_id", (F.col("at") - F.col("other_at")).alias("shift"))
     matches = matches.agg(F.min("at").alias("first"), F.max("at").alias("last"))
     pairs = checkpointed(matches.groupBy("id", "other_id").agg(F.collect_list(F.struct("first", "last", "shift")).alias("matches")))
@@ -182,7 +227,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
                 columns = [part["id"].take(rows), part["other_id"].take(rows), starts, ends]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "first_id", "start", "end"])
 
-    both = pairs.join(docs.dropDuplicates(["id"]), "id").join(
-        docs.dropDuplicates(["id"]).toDF("other_id", "other_text"), "other_id"
+    both = pairs.join(texts.dropDuplicates(["id"]), "id").join(
+        texts.dropDuplicates(["id"]).toDF("other_id", "other_text"), "other_id"
     ).select("id", "other_id", "matches", "text", "other_text")
-    return united(both.mapInArrow(extended, f"id {kind}, first_id {kind}, start bigint, end bigint"))
+    found = both.mapInArrow(extended, f"id {kind}, first_id {kind}, start bigint, end bigint")
+    return united(found.unionByName(copies.drop("digest")))
