@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class NoSharedFolder(RuntimeError):
     """The session does not name a shared checkpoint folder."""
@@ -36,9 +38,22 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """The same rows, computed once and read from the shared folder from then on."""
-    shared_root(df.sparkSession)
-    return df.checkpoint()
+    """The same rows, computed once and read from the shared folder from then on.
+
+    Nothing reads the shuffle files behind them again, so Spark removes these
+    at once instead of when the driver next collects garbage.
+    """
+    spark = df.sparkSession
+    shared_root(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint()  # a query takes the setting when it is made
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
