@@ -25,6 +25,8 @@ ORACLES = {
     "cdc_late_arrivals": hub.late_changes,
     "cdc_before_after_changes": hub.update_diffs,
     "daily_order_status_counts": hub.order_status_by_day,
+    "order_billing_status": hub.order_billing,
+    "invoice_order_at_issue": hub.invoice_orders_at_issue,
 }
 
 
@@ -35,7 +37,8 @@ def test_matches_sql(spark, name, sf):
     assert_same(ORACLES[name](spark, d), duck(d), (SQL_DIR / f"{name}.sql").read_text())
 
 
-@pytest.mark.parametrize("name", ["cdc_current_state", "cdc_scd2_history", "cdc_late_arrivals", "daily_order_status_counts"])
+@pytest.mark.parametrize("name", ["cdc_current_state", "cdc_scd2_history", "cdc_late_arrivals", "daily_order_status_counts",
+                                  "order_billing_status", "invoice_order_at_issue"])
 def test_matches_sql_on_odd_rows(spark, name):
     d = str(Path(data_dir("0.001")).parent / "odd")
     assert_same(ORACLES[name](spark, d), duck(d), (SQL_DIR / f"{name}.sql").read_text())

@@ -18,7 +18,7 @@ from tributary.deploy import ship_to_executors
 from tributary.functions.metadata import add_ingestion_metadata
 from tributary.functions.naming import normalized_names
 from tributary.operators import (
-    api_checks, cdc, csv_checks, landing_drift, order_backlog, quality, records, remote_files,
+    api_checks, cdc, csv_checks, finance, landing_drift, order_backlog, order_reports, quality, records, remote_files,
 )
 from tributary.plans import evolving
 from tributary.plans import requests as job_requests
@@ -26,6 +26,7 @@ from tributary.schemas import ACCOUNT_RECORD
 from tributary.sinks import snapshots
 from tributary.sinks.tables import write_table
 from tributary.sources import rest
+from tributary.sources.change_files import file_schemas
 from tributary.tables import read_source
 from tributary.workspace import checkpointed, fresh_path, fresh_table_name
 
@@ -179,6 +180,29 @@ def order_status_by_day(spark, tables_dir):
     return order_backlog.daily_status_counts(_log(spark, tables_dir))
 
 
+def order_billing(spark, tables_dir):
+    """What was invoiced and paid of every current order."""
+    return order_reports.billing_status(orders_current_state(spark, tables_dir), read_source(spark, tables_dir, "erp_invoices"))
+
+
+def invoice_orders_at_issue(spark, tables_dir):
+    """Every invoice with its order as it stood when the invoice was issued."""
+    return order_reports.order_at_issue(read_source(spark, tables_dir, "erp_invoices"), _log(spark, tables_dir))
+
+
+def order_fulfilment(spark, tables_dir, unreadable_table=None):
+    """What was shipped and returned of every current order.
+
+    Change files that cannot be read are added to ``unreadable_table``, by default a new one.
+    """
+    ship_to_executors(spark)
+    files = read_source(spark, tables_dir, "landing_files")
+    shipments, returns = (files.where(F.col("file_path").startswith(f"landing/dbo.{name}__ct/")) for name in ("Shipments", "Returns"))
+    unreadable = file_schemas(shipments.unionAll(returns)).where("columns IS NULL").select("file_path", "landed_at")
+    write_table(unreadable, unreadable_table or fresh_table_name("unreadable_files"), mode="append")
+    return order_reports.fulfilment_status(orders_current_state(spark, tables_dir), shipments, returns)
+
+
 def landing_schema_drift(spark, tables_dir):
     """Landed change files whose schema differs from their folder's."""
     ship_to_executors(spark)
@@ -215,8 +239,7 @@ def api_run_completeness(spark, tables_dir):
     return api_checks.page_completeness(read_source(spark, tables_dir, "crm_pages"))
 
 
-def finance_report_lines(spark, tables_dir):
-    """Lines of both finance endpoints in one table."""
+def _report_lines(spark, tables_dir):
     bodies = read_source(spark, tables_dir, "fin_reports").where(F.col("http_status") == 200)
     line = (
         "struct<Entity:string,Account:string,Scenario:string,Period:string,"
@@ -226,7 +249,7 @@ def finance_report_lines(spark, tables_dir):
     lines = F.when(is_array, F.from_json("body", f"array<{line}>")).otherwise(
         F.from_json("body", f"struct<rows:array<{line}>>").getField("rows")
     )
-    exploded = bodies.select("body_id", "endpoint", F.posexplode(lines).alias("line_no", "l"))
+    exploded = bodies.select("body_id", "endpoint", "fetched_at", F.posexplode(lines).alias("line_no", "l"))
     return exploded.select(
         "body_id",
         "endpoint",
@@ -238,9 +261,20 @@ def finance_report_lines(spark, tables_dir):
         F.col("l.Amount").alias("amount"),
         F.col("l.Currency").alias("currency"),
         F.col("l.Comment").alias("comment"),
+        "fetched_at",
     )
 
 
+def finance_report_lines(spark, tables_dir):
+    """Lines of both finance endpoints in one table."""
+    return _report_lines(spark, tables_dir).drop("fetched_at")
+
+
+def finance_variances(spark, tables_dir):
+    """Actual against budgeted amounts, from the newest version of every finance report."""
+    return finance.actual_vs_budget(_report_lines(spark, tables_dir))
+
+
 def account_records_flat(spark, tables_dir):
     """Account records of every query run, nested fields flattened."""
     pages = read_source(spark, tables_dir, "crm_pages")
