@@ -106,6 +106,26 @@ def test_mix_meets_its_targets_and_reruns_agree(make_docs):
     assert sorted(rows) == sorted(source_mix.mix_sources(docs.repartition(5)).collect())
 
 
+def test_mix_fills_every_slot_with_one_whole_block(make_docs):
+    rnd = random.Random(4)
+    docs = make_docs([(i, " ".join(words_from(rnd, 50, rnd.choice([0, 5, 90, 3000])))) for i in range(400)])
+    found = source_mix.mixed_blocks(docs).collect()
+    slots, taken, last = collections.defaultdict(list), collections.Counter(), collections.Counter()
+    for row in found:
+        slots[row.shard, row.slot].append((row.place, row.words, row.source))
+        taken[row.id] += row.words
+        last[row.id] = max(last[row.id], row.first_word + row.words)
+    assert {shard for shard, _ in slots} == set(range(-(-len(slots) // source_mix.SHARD_SLOTS)))
+    for parts in slots.values():
+        assert len({source for _, _, source in parts}) == 1
+        assert [place for place, _, _ in sorted(parts)] == [sum(w for p, w, _ in parts if p < place) for place, _, _ in sorted(parts)]
+    short = [parts for parts in slots.values() if sum(words for _, words, _ in parts) != source_mix.BLOCK_WORDS]
+    assert len(short) <= 3 * source_mix.MAX_REPEATS  # only a source's last block may be
+    rows = source_mix.mix_sources(docs).collect()
+    assert {row.id: row.taken for row in rows if row.taken} == dict(taken)
+    assert all(last[row.id] <= row.size for row in rows)
+
+
 def test_permutation_is_one_to_one(spark):
     found = spark.range(1000).select(source_mix.permuted(F.col("id"), F.lit(1000), F.lit(4)).alias("x"))
     assert sorted(row.x for row in found.collect()) == list(range(1000))

@@ -122,6 +122,50 @@ def _placed(sized: DataFrame, rows: int) -> DataFrame:
     )
 
 
+def _sized_documents(docs: DataFrame, id_column: str, text_column: str, source_column: str) -> DataFrame:
+    return docs.select(
+        F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size")
+    ).groupBy("id", "source").agg(F.sum("size").alias("size"))
+
+
+def _mixed_blocks(sized: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """The mix: what lies in each ``slot`` of each ``shard``, in order of ``first_word``."""
+    placed = _placed(sized, sized.count())
+    first, last = F.floor(F.col("start") / BLOCK_WORDS), F.floor((F.col("start") + F.col("size") - 1) / BLOCK_WORDS)
+    pieces = placed.where("size > 0").select("id", "source", "size", "position", "start", F.explode(F.sequence(first, last)).alias("block"))
+    begin = F.greatest(F.col("start"), F.col("block") * BLOCK_WORDS)
+    end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS)
+    pieces = pieces.select(
+        "position", "block", "id", "source", (begin - F.col("start")).alias("first_word"), (end - begin).alias("words"),
+        (begin - F.col("block") * BLOCK_WORDS).cast("int").alias("place"),
+    )
+    slots = mixture_slots(targets, seed).hint("merge")  # as many rows as blocks: never broadcast
+    return pieces.join(slots, ["position", "block"]).select("shard", "slot", "place", "id", "source", "first_word", "words")
+
+
+def _with_targets(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    known = targets.withColumnRenamed("source", "known_source")
+    return sized.join(known, sized["source"].eqNullSafe(known["known_source"]))
+
+
+def mixed_blocks(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    source_column: str = "source",
+    weights: tuple[int, ...] = WEIGHTS,
+    seed: int = 0,
+) -> DataFrame:
+    """The mix itself: one row per ``shard``, ``slot`` and document that fills part of the slot's block.
+
+    ``words`` words of document ``id``, from ``first_word`` (0-based) on, lie
+    ``place`` words into the block.  Odd rows count as in ``mix_sources``.
+    """
+    sized = checkpointed(_sized_documents(docs, id_column, text_column, source_column))
+    targets = checkpointed(source_targets(sized, weights))
+    return _mixed_blocks(_with_targets(sized, targets), targets, seed)
+
+
 def mix_sources(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -130,36 +174,25 @@ def mix_sources(
     weights: tuple[int, ...] = WEIGHTS,
     seed: int = 0,
 ) -> DataFrame:
-    """One row per document: ``id``, ``size``, ``source_size``, ``target``, ``taken``.
+    """One row per document: ``id``, ``size``, ``source_size``, ``target``, ``taken``, ``shards``.
 
-    ``taken`` counts the document's words in the mix, repeats included.  A
-    null source is a source of its own, a text that is null or blank has no
-    words and takes no part, and an empty table gives no rows.  Rows that
-    share an id count as one document and their words are summed.
+    ``taken`` counts the document's words in the mix, repeats included, and
+    ``shards`` the output shards that hold some of them.  A null source is a
+    source of its own, a text that is null or blank has no words and takes no
+    part, and an empty table gives no rows.  Rows that share an id count as one
+    document and their words are summed.
     """
-    sized = checkpointed(
-        docs.select(
-            F.col(id_column).alias("id"), F.col(source_column).alias("source"),
-            word_count(F.col(text_column)).alias("size"),
-        ).groupBy("id", "source").agg(F.sum("size").alias("size"))
-    )
+    sized = checkpointed(_sized_documents(docs, id_column, text_column, source_column))
     targets = checkpointed(source_targets(sized, weights))
-    known = targets.withColumnRenamed("source", "known_source")
-    sized = sized.join(known, sized["source"].eqNullSafe(known["known_source"]))
-    placed = _placed(sized, sized.count())
-    first, last = F.floor(F.col("start") / BLOCK_WORDS), F.floor((F.col("start") + F.col("size") - 1) / BLOCK_WORDS)
-    pieces = placed.where("size > 0").select("*", F.explode(F.sequence(first, last)).alias("block"))
-    end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS)
-    pieces = pieces.withColumn("words", end - F.greatest(F.col("start"), F.col("block") * BLOCK_WORDS))
-    drawn = mixture_slots(targets, seed).groupBy("position", "block").agg(F.count(F.lit(1)).alias("draws"))
-    taken = (
-        pieces.join(drawn.hint("merge"), ["position", "block"])  # as many rows as blocks: never broadcast
-        .groupBy("id", "source").agg(F.sum(F.col("words") * F.col("draws")).alias("taken"))
-        .select(F.col("id").alias("taken_id"), F.col("source").alias("taken_source"), "taken")
+    sized = _with_targets(sized, targets)
+    # First one row per document and shard, so that a very long document is no hot key.
+    by_shard = _mixed_blocks(sized, targets, seed).groupBy("id", "source", "shard").agg(F.sum("words").alias("words"))
+    taken = by_shard.groupBy(F.col("id").alias("taken_id"), F.col("source").alias("taken_source")).agg(
+        F.sum("words").alias("taken"), F.count(F.lit(1)).alias("shards")
     )
     same = sized["id"].eqNullSafe(taken["taken_id"]) & sized["source"].eqNullSafe(taken["taken_source"])
     return sized.join(taken, same, "left").select(
-        "id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+        "id", "source", "size", "source_size", "target", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("taken", "shards"))
     )
 
 
