@@ -11,6 +11,7 @@ from conftest import data_dir
 from tributary import hub
 from tributary.operators import cdc
 from tributary.streaming import landing_stream
+from tributary.workspace import fresh_table_name
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "tributary" / "operators"
 
@@ -93,6 +94,18 @@ def test_daily_merge_equals_current_state(spark, tmp_path):
     assert [(r.order_id, r.note) for r in merged] == [(2, "c")]
 
 
+def test_many_small_files_share_a_micro_batch(spark, tmp_path):
+    for i in range(12):
+        spark.range(i, i + 1).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    stream = landing_stream.landing_stream(spark, str(tmp_path / "in" / "*.parquet"), spark.range(0).schema)
+    table = fresh_table_name("loaded")
+    for _ in range(2):  # started again, it finds nothing new
+        query = landing_stream.start_incremental_load(stream, table, str(tmp_path / "progress"))
+        query.awaitTermination()
+    assert sorted(r.id for r in spark.table(table).collect()) == list(range(12))
+    assert [p.name for p in (tmp_path / "progress" / "commits").iterdir() if p.name.isdigit()] == ["0"]
+
+
 def _landed(spark, rows):
     # Made-up changes: sequence, order, landing hour and commit minute.
     return spark.createDataFrame(

@@ -32,12 +32,16 @@ def landing_stream(
     spark: SparkSession,
     path_glob: str,
     schema: T.StructType,
-    files_per_batch: int = 1,
+    bytes_per_batch: int = 256 << 20,
 ) -> DataFrame:
-    """Stream the Parquet change files matching ``path_glob``, oldest first."""
+    """Stream the Parquet change files matching ``path_glob`` or in folders that match it, oldest first.
+
+    Landing files are small and many, and each micro-batch has a fixed cost,
+    so a batch takes files up to a size, however many they are.
+    """
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .option("latestFirst", "false")
         # Landing folders keep months of files; never skip old ones.
         .option("maxFileAge", "36500d")
