@@ -28,6 +28,19 @@ def test_a_small_batch_leaves_other_partitions_alone(spark, tmp_path):
     assert unseen.number == 2 and snapshots.latest_version(spark, path) == second
 
 
+def test_daily_merges_write_only_the_orders_of_the_day(spark, tmp_path):
+    path = str(tmp_path / "orders")
+    log = changes(spark, range(5000), 0)
+    for n in range(1, 6):
+        log = log.unionAll(changes(spark, [n, n + 1], n))
+    log = log.withColumn("landed_at", F.timestamp_seconds(F.unix_seconds("landed_at") * 86_400))
+    found = {r.order_id: r.note for r in cdc.merge_by_landing_day(log, path).collect()}
+    newest = {n: f"note {min(n, 5)}" for n in range(1, 7)}
+    assert found == {i: newest.get(i, "note 0") for i in range(5000)}
+    written = sum(spark.read.parquet(str(folder)).count() for folder in (tmp_path / "orders" / "_versions").iterdir())
+    assert written == 5000 + 5 * 2 + 5000  # the first day, five small ones, and the version made visible
+
+
 def test_compaction_keeps_rows_and_reports_files(spark, tmp_path):
     path, report = str(tmp_path / "days"), fresh_table_name("report")
     for part in range(5):
