@@ -67,6 +67,20 @@ def test_union_by_header_and_strict(spark, tmp_path):
         C.strict_header_scan(spark, str(tmp_path), ",", ["A", "B"])
 
 
+def test_a_misaligned_file_fails_its_own_directory_only(spark, tmp_path):
+    for name, text in (("d1/a.csv", "\ufeffA;B\r\n1;2\r\n"), ("d1/b.csv", "A;B\n3\n"), ("d2/c.csv", "A;B\n5;6\n"),
+                       ("d2/d.csv", "B;A\n7;8\n"), ("d3/e.csv", "A;B;C\n9;9;9\n")):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    table = fresh_table_name("failed")
+    found = C.strict_header_scans(spark, str(tmp_path), ";", ["A", "B"], table)
+    assert sorted(map(tuple, found.collect())) == [("1", "2"), ("3", None)]
+    failed = sorted((r.directory[-2:], r.file_path[-5:], r.header) for r in spark.table(table).collect())
+    assert failed == [("d2", "d.csv", "B;A"), ("d3", "e.csv", "A;B;C")]
+    none = C.strict_header_scans(spark, str(tmp_path / "d3"), ";", ["A", "B"], table)
+    assert none.columns == ["A", "B"] and none.count() == 0
+
+
 def test_typed_scan_flags_bad_values(spark):
     ship_to_executors(spark)
     files = _files(spark, ["P;L;D\na;706,96;2026-04-13\nb;1.50;13.04.2026\nc;;2026-01-02\nd;2.00\n"])
