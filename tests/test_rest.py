@@ -83,6 +83,31 @@ def test_each_call_is_a_partition(spark):
     assert rest.fetch_bodies(requests.limit(0), recorded({}), BASE).collect() == []
 
 
+def test_many_calls_share_tasks_evenly(spark, monkeypatch):
+    monkeypatch.setattr(rest, "MAX_TASKS", 4)
+    requests = spark.createDataFrame([("/r", json.dumps({"n": i})) for i in range(11)], "endpoint string, params string")
+    bodies = rest.fetch_bodies(requests, recorded({f"{BASE}/r": [(200, b"[1]")]}), BASE)
+    assert sorted(len(part) for part in bodies.rdd.glom().collect()) == [2, 3, 3, 3]
+    assert sorted(r.params for r in bodies.collect()) == sorted(r.params for r in requests.collect())
+
+
+def test_pages_of_one_run_are_dealt_out(spark):
+    # A made-up run of 40 pages, one of them fetched twice and the chain broken at page 30.
+    answers = {f"{BASE}/p/{i}": [(200, _page(40, i == 39, f"/p/{i + 1}", [{"Id": f"p{i}"}]))] for i in range(40)}
+    answers[f"{BASE}/p/39"] = [(200, _page(40, True, None, [{"Id": "p39"}]))]
+    runs = spark.createDataFrame([("a", f"{BASE}/p/0")], "query_locator string, start_url string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so few pages share a partition
+    try:
+        pages = rest.fetch_paged_runs(runs, recorded(answers), BASE).localCheckpoint()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(len(part) for part in pages.rdd.glom().collect()) < 40
+    moved = F.when(F.col("page_no") == 30, "elsewhere").otherwise(F.col("request_url"))
+    broken = pages.unionAll(pages.where("page_no = 3")).withColumn("request_url", moved)
+    assert sorted(r.Id for r in rest.records_from_pages(pages, "Id string").collect()) == sorted(f"p{i}" for i in range(40))
+    assert sorted(r.Id for r in rest.records_from_pages(broken, "Id string").collect()) == sorted(f"p{i}" for i in range(30))
+
+
 def test_remote_files_load_and_rejected_ones_are_listed(spark):
     site = recorded({
         "u1": [(503, b""), (200, "\ufeffName,Note\r\n007,\"a, \"\"b\"\"\nc\"\r\n x ,\r\n".encode())],
