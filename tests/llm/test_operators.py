@@ -290,6 +290,25 @@ def test_rare_pairs_count_whatever_the_filter_holds(make_docs, monkeypatch, bits
         assert abs(row.score - expected) < 1.5
 
 
+def test_pairs_leave_a_full_filter_before_words(make_docs, monkeypatch):
+    monkeypatch.setattr(lm_scores, "MAX_FILTER_BITS", 1 << 14)
+    rnd = random.Random(13)
+    docs = make_docs([(i, " ".join(words_from(rnd, 20, 100))) for i in range(300)])
+    _, lowest = lm_scores.count_filter(lm_scores.gram_counts(docs.select("text")))
+    assert lowest[1] == 1 and lowest[2] > 2
+
+
+def test_scores_do_not_depend_on_the_slices_of_the_join(make_docs, monkeypatch):
+    rnd = random.Random(15)
+    docs = make_docs([(i, " ".join(words_from(rnd, 300, 60))) for i in range(60)])
+    monkeypatch.setattr(lm_scores, "MAX_FILTER_BITS", 1 << 14)
+    scores = []
+    for tokens in (1 << 24, 500):
+        monkeypatch.setattr(lm_scores, "SLICE_TOKENS", tokens)
+        scores.append({row.id: row.score for row in lm_scores.scored_documents(docs, "id % 5 = 1").collect()})
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_repeated_words_match_brute_force(make_docs):
     rnd = random.Random(7)
     texts = [" ".join(words_from(rnd, 3, rnd.randrange(90))) for _ in range(40)] + ["a a a a", "#1\n#1\n\n#1 |"]
