@@ -10,7 +10,7 @@ from tributary import hub
 from tributary.plans import ingest, requests as jr
 from tributary.sinks.parquet import write_parquet
 from tributary.sinks.tables import write_table
-from tributary.workspace import fresh_table_name
+from tributary.workspace import fresh_table_name, stored
 
 
 @pytest.fixture()
@@ -128,3 +128,8 @@ def test_requested_partition_names_are_trimmed(spark):
     rows = [(i, "csv_to_parquet", text) for i, text in enumerate(args)]
     found = jr.resolve(spark.createDataFrame(rows, "request_id long, job_name string, args string"))
     assert [r.partition_cols for r in found.orderBy("request_id").collect()] == [["region", "fiscal_year"], ["line1"], ["region"]]
+
+
+def test_stored_rows_are_read_in_few_tasks(spark):
+    rows = stored(spark.range(0, 200, 1, 100), "numbers")
+    assert rows.rdd.getNumPartitions() < 50 and sorted(row.id for row in rows.collect()) == list(range(200))
