@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tributary.functions.metadata import add_ingestion_metadata
 from tributary.functions.naming import normalize_column_names
 from tributary.operators import cdc
+from tributary.workspace import share_listing_tasks
 
 
 def landing_stream(
@@ -37,8 +38,10 @@ def landing_stream(
     """Stream the Parquet change files matching ``path_glob`` or in folders that match it, oldest first.
 
     Landing files are small and many, and each micro-batch has a fixed cost,
-    so a batch takes files up to a size, however many they are.
+    so a batch takes files up to a size, however many they are.  Spark looks up
+    every file of a batch before it reads them, for which they share tasks.
     """
+    share_listing_tasks(spark)
     return (
         spark.readStream.schema(schema)
         .option("maxBytesPerTrigger", bytes_per_batch)
