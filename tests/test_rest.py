@@ -168,3 +168,10 @@ def test_flatten_names(spark):
     df = spark.createDataFrame([(("a", "b"), 1)], "BillingAddress struct<postalCode:string,city:string>, Tier__c int")
     assert rest.flatten(df).columns == ["billing_address_city", "billing_address_postal_code", "tier__c"]
     assert F is not None
+
+
+def test_many_calls_share_tasks(spark):
+    answers = recorded({f"{BASE}/r": [(200, b"[]")]})  # a made-up report without rows
+    requests = spark.range(900).select(F.lit("/r").alias("endpoint"), F.lit(None).cast("string").alias("params"))
+    bodies = rest.fetch_bodies(requests, answers, BASE)
+    assert bodies.rdd.getNumPartitions() <= 200 and bodies.count() == 900
