@@ -128,9 +128,12 @@ def start_changes_per_hour(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        latest_commits(batch).write.mode("overwrite").parquet(f"{target_path}/landings/batch={batch_id}")
+        # Kept for both writes, as opening many small files takes longer than reading them.
+        rows = batch.select(cdc.LANDED_AT, cdc.COMMIT_TS, cdc.OPER, cdc.SEQ).persist()
+        latest_commits(rows).write.mode("overwrite").parquet(f"{target_path}/landings/batch={batch_id}")
         landings = spark.read.parquet(f"{target_path}/landings").where(F.col("batch") <= batch_id)
-        timely_changes(batch, landings, delay).write.mode("overwrite").parquet(f"{target_path}/changes/batch={batch_id}")
+        timely_changes(rows, landings, delay).write.mode("overwrite").parquet(f"{target_path}/changes/batch={batch_id}")
+        rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
