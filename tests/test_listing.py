@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from tributary.sources.csv_files import positional_scan
 from tributary.streaming.landing_stream import landing_stream
 from tributary.workspace import LISTING_TASKS
 
@@ -26,6 +27,19 @@ def test_files_of_a_stream_batch_are_listed_in_few_tasks(spark, tmp_path):
     assert most_tasks(spark, str(query.runId)) < FOLDERS / 2
 
 
+def test_folders_of_a_csv_scan_are_listed_in_few_tasks(spark, tmp_path):
+    for i in range(FOLDERS):
+        (tmp_path / f"day{i}").mkdir()
+        (tmp_path / f"day{i}" / "x.csv").write_text(f"a,b\n{i},x\n")
+    spark.sparkContext.setJobGroup("csv-listing", "lists folders")
+    try:
+        rows = positional_scan(spark, str(tmp_path), ",", ["a", "b"])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert most_tasks(spark, "csv-listing") < FOLDERS / 2
+    assert rows.count() == FOLDERS
+
+
 def test_a_number_of_listing_tasks_that_the_user_set_stays(spark, tmp_path):
     before = spark.conf.get(LISTING_TASKS, None)
     spark.conf.set(LISTING_TASKS, "77")
