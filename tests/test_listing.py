@@ -1,8 +1,12 @@
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
-from tributary.sources.csv_files import positional_scan
+from tributary.sources.csv_files import positional_scan, stage_texts
+from tributary.sources.landing import landing_scan
 from tributary.streaming.landing_stream import landing_stream
-from tributary.workspace import LISTING_TASKS
+from tributary.workspace import LISTING_TASKS, OPEN_COST
 
 FOLDERS = 300
 
@@ -48,3 +52,30 @@ def test_a_number_of_listing_tasks_that_the_user_set_stays(spark, tmp_path):
         assert spark.conf.get(LISTING_TASKS) == "77"
     finally:
         spark.conf.unset(LISTING_TASKS) if before is None else spark.conf.set(LISTING_TASKS, before)
+
+
+@pytest.mark.parametrize("scan", [
+    lambda spark, path: landing_scan(spark, path, "csv"), lambda spark, path: positional_scan(spark, path, ",", ["a", "b"]),
+])
+def test_small_files_share_reading_tasks(spark, tmp_path, scan):
+    for i in range(1000):
+        (tmp_path / f"{i}.csv").write_text(f"a,b\n{i},x\n")
+    before = spark.conf.get(OPEN_COST, None)
+    spark.conf.unset(OPEN_COST)
+    try:
+        rows = scan(spark, str(tmp_path))
+        assert rows.rdd.getNumPartitions() < max(1000 / 32, spark.sparkContext.defaultParallelism + 2)
+        assert rows.distinct().count() == 1000
+        spark.conf.set(OPEN_COST, "7777")
+        scan(spark, str(tmp_path))
+        assert spark.conf.get(OPEN_COST) == "7777"
+    finally:
+        spark.conf.unset(OPEN_COST) if before is None else spark.conf.set(OPEN_COST, before)
+
+
+def test_staged_texts_need_no_folder_each(spark):
+    texts = ["a,b\n1,x", "a,b\n2,y\n3,z", "a,b"]
+    folder = stage_texts(spark.createDataFrame([(text,) for text in texts], "content string").coalesce(1))
+    found = [entry for entry in os.scandir(folder.removeprefix("file:")) if not entry.name.startswith((".", "_"))]
+    assert all(entry.is_file() for entry in found)
+    assert sorted(open(entry.path).read() for entry in found) == sorted(f"{text}\n" for text in texts)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tributary.workspace import share_reading_tasks
+
 FILE_TYPES = ("parquet", "csv")
 
 
@@ -34,6 +36,7 @@ def landing_scan(
     column is a string and an empty field is null.
     """
     check_file_type(file_type)
+    share_reading_tasks(spark)
     reader = spark.read.option("recursiveFileLookup", "true")
     if schema is not None:
         reader = reader.schema(schema)
